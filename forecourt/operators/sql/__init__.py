@@ -1,9 +1,12 @@
 """Reference SQL for the queries, one ``.sql`` file per query.
 
 Each file states, in plain SQL over the source tables (registered as views
-under their own names), what its query returns.  The tests run these with
-DuckDB and compare the results with the Spark jobs.  Parameters are written
-``$as_of``, ``$lo`` (``as_of`` minus 300 days), ``$start`` and ``$end``.
+under their own names), what its query returns.  A file may name the result
+of an upstream query (``coupon_sales``, ``fuel_sales``, ...); the loader
+puts those upstream queries in front as common table expressions, in the
+order of :data:`UPSTREAM`.  The tests run the result with DuckDB and compare
+it with the Spark jobs.  Parameters are written ``$as_of``, ``$lo``
+(``as_of`` minus 300 days), ``$start`` and ``$end``.
 """
 
 from __future__ import annotations
@@ -12,6 +15,14 @@ import datetime as dt
 from importlib import resources
 from string import Template
 
+# Queries that later files may name, each only after those before it.
+UPSTREAM = (
+    "coupon_sales", "card_sales", "cash_sales", "swipe_sales", "closing_stock",
+    "price_history", "discounted_transactions", "expired_coupons", "lubricants_cash",
+    "lubricants_card", "company_fuel", "combined_channels", "sales_detail", "fuel_sales",
+    "fuel_sales_yoy", "rule_risk_score", "encode_merchant_category", "assemble_features",
+)
+
 
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
@@ -19,14 +30,24 @@ def available() -> list[str]:
                   if p.name.endswith(".sql"))
 
 
+def _text(name: str) -> str:
+    return resources.files(__package__).joinpath(f"{name}.sql").read_text()
+
+
 def reference_sql(name: str, as_of: dt.date, start: dt.date | None = None,
                   end: dt.date | None = None, look_back_days: int = 300) -> str:
-    """The reference SQL of ``name`` with its parameters filled in."""
-    text = resources.files(__package__).joinpath(f"{name}.sql").read_text()
+    """The reference SQL of ``name``, with upstream queries and parameters filled in."""
+    have = set(available())
+    prior = [p for p in (UPSTREAM[:UPSTREAM.index(name)] if name in UPSTREAM else UPSTREAM)
+             if p in have]
+    body = _text(name)
+    if prior:
+        ctes = ",\n".join(f"{p} AS (\n{_text(p)}\n)" for p in prior)
+        body = f"WITH {ctes}\nSELECT * FROM (\n{body}\n)"
     params = {
         "as_of": as_of.isoformat(),
         "lo": (as_of - dt.timedelta(days=look_back_days)).isoformat(),
         "start": (start or as_of).isoformat(),
         "end": (end or as_of).isoformat(),
     }
-    return Template(text).substitute(params)
+    return Template(body).substitute(params)

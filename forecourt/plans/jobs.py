@@ -12,7 +12,9 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from forecourt.operators import reports
+from forecourt.operators import dashboard, reports, rollups
+from forecourt.plans.publish import write_published_table
+from forecourt.session import data_tag, shared_path
 from forecourt.sources.tables import load_tables, read_table
 
 # Report date and dashboard range of the registered query entries.
@@ -84,3 +86,129 @@ def company_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily company fuel sales in four product buckets."""
     t = _t(spark, data_dir, "company", "card_transaction")
     return reports.company_fuel(t["company"], t["card_transaction"], AS_OF)
+
+
+# --- dashboard -------------------------------------------------------------
+
+def _channels(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    t = _t(spark, data_dir, "coupon_transaction", "card_transaction", "cash_sale",
+           "swipe_transaction")
+    return dashboard.sales_channels(t["coupon_transaction"], t["card_transaction"],
+                                    t["cash_sale"], t["swipe_transaction"], AS_OF)
+
+
+def sales_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Default dashboard range: earliest sale in any channel through :data:`AS_OF`."""
+    return dashboard.sales_date_bounds(_channels(spark, data_dir), AS_OF)
+
+
+def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headline litres per channel, total litres and revenue in the range."""
+    return dashboard.sales_kpis(_channels(spark, data_dir), RANGE_START, RANGE_END)
+
+
+def combined_channels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four channels in range, stacked and tagged."""
+    return dashboard.combine_channels(_channels(spark, data_dir), RANGE_START, RANGE_END)
+
+
+def daily_litres_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Litres per day and channel in the range."""
+    return dashboard.daily_litres_by_channel(combined_channels(spark, data_dir))
+
+
+def litres_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Litres per channel in the range."""
+    return dashboard.litres_by_channel(combined_channels(spark, data_dir))
+
+
+def sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The four channels in range, stacked without a tag."""
+    return dashboard.sales_detail(_channels(spark, data_dir), RANGE_START, RANGE_END)
+
+
+def daily_litres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Litres per day over all channels in the range."""
+    return dashboard.daily_litres(sales_detail(spark, data_dir))
+
+
+def company_usd_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily diesel and petrol USD-bucket amounts in the range."""
+    return dashboard.company_usd_trend(company_fuel(spark, data_dir), RANGE_START, RANGE_END)
+
+
+def _fuel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return dashboard.fuel_sales(_channels(spark, data_dir))
+
+
+def fuel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The conformed sales table, written (replacing the last one) and read back."""
+    base = shared_path(spark, "fuel_sales", data_tag(data_dir))
+    return write_published_table(spark, _fuel_sales(spark, data_dir), base)
+
+
+def fuel_sales_yoy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Litres and amount per year and product, written as the yearly table."""
+    base = shared_path(spark, "fuel_sales_yoy", data_tag(data_dir))
+    yoy = dashboard.fuel_sales_yoy(_fuel_sales(spark, data_dir))
+    return write_published_table(spark, yoy, base)
+
+
+# --- roll-ups ----------------------------------------------------------------
+
+def station_daily_litres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Litres, amount and channels per station and day."""
+    return rollups.station_daily_litres(_fuel_sales(spark, data_dir))
+
+
+def monthly_channel_litres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly litres, amount and report rows per channel."""
+    return rollups.monthly_channel_litres(_fuel_sales(spark, data_dir))
+
+
+def top_stations_by_litres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten stations with the most litres per channel, ties kept."""
+    return rollups.top_stations_by_litres(_fuel_sales(spark, data_dir))
+
+
+def fuel_sales_yoy_growth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Yearly totals per product with change on the previous year."""
+    return rollups.fuel_sales_yoy_growth(dashboard.fuel_sales_yoy(_fuel_sales(spark, data_dir)))
+
+
+def price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coupon pump price against the competitor mean of the same day."""
+    return rollups.price_gap(coupon_sales(spark, data_dir),
+                             read_table(spark, data_dir, "price_comparisons"), AS_OF)
+
+
+def expired_coupons_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overdue active coupons per company."""
+    return rollups.expired_coupons_by_company(expired_coupons(spark, data_dir))
+
+
+def discount_by_company_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly discount per company over discounted card sales."""
+    t = _t(spark, data_dir, "card_transaction", "company", "card_customer")
+    rows = reports.discounted_transactions(t["card_transaction"], t["company"],
+                                           t["card_customer"], AS_OF, ordered=False)
+    return rollups.discount_by_company_month(rows)
+
+
+def company_fuel_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly company fuel roll-up per company name."""
+    t = _t(spark, data_dir, "company", "card_transaction")
+    daily = reports.company_fuel(t["company"], t["card_transaction"], AS_OF, ordered=False)
+    return rollups.company_fuel_monthly(daily)
+
+
+def lubricants_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly non-fuel sales from cash and card."""
+    return rollups.lubricants_monthly(lubricants_cash(spark, data_dir),
+                                      lubricants_card(spark, data_dir))
+
+
+def card_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spend, litres and discount per card holder."""
+    t = _t(spark, data_dir, "card_transaction", "card_customer")
+    return rollups.card_customer_spend(t["card_transaction"], t["card_customer"], AS_OF)
