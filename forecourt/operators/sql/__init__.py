@@ -21,6 +21,7 @@ UPSTREAM = (
     "price_history", "discounted_transactions", "expired_coupons", "lubricants_cash",
     "lubricants_card", "company_fuel", "combined_channels", "sales_detail", "fuel_sales",
     "fuel_sales_yoy", "rule_risk_score", "encode_merchant_category", "assemble_features",
+    "stratified_split",
 )
 
 

@@ -11,10 +11,23 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-
-from forecourt.operators import dashboard, reports, rollups
-from forecourt.plans.publish import write_published_table
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from forecourt.operators import (
+    dashboard,
+    evaluation,
+    features,
+    models,
+    profiling,
+    reports,
+    rollups,
+    sketches,
+)
+from forecourt.plans import fraud_study
+from forecourt.plans.publish import publish, start_run, write_published_table
 from forecourt.session import data_tag, shared_path
+from forecourt.sources.rows import table_from_rows
 from forecourt.sources.tables import load_tables, read_table
 
 # Report date and dashboard range of the registered query entries.
@@ -212,3 +225,214 @@ def card_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spend, litres and discount per card holder."""
     t = _t(spark, data_dir, "card_transaction", "card_customer")
     return rollups.card_customer_spend(t["card_transaction"], t["card_customer"], AS_OF)
+
+
+# --- fraud study -------------------------------------------------------------
+
+EXAMPLE_TRANSACTIONS = (
+    # row_no, then amount, account age, transactions today, average amount,
+    # hours since last, category code, weekend flag.
+    (1, (25.50, 1200.0, 2.0, 30.00, 12.5, 0.0, 0.0)),
+    (2, (1200.00, 45.0, 15.0, 200.00, 2.0, 3.0, 1.0)),
+    (3, (45.75, 800.0, 3.0, 50.00, 24.0, 1.0, 0.0)),
+)
+
+_STUDIES: dict[tuple[str, str], fraud_study.FraudStudy] = {}
+
+
+def _fraud(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "fraud_txn")
+
+
+def _study(spark: SparkSession, data_dir: str) -> fraud_study.FraudStudy:
+    """The fitted study for ``data_dir``, fitted once per session."""
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _STUDIES:
+        _STUDIES[key] = fraud_study.fit_study(_fraud(spark, data_dir))
+    return _STUDIES[key]
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column names, types and non-NULL counts of the fraud table."""
+    return profiling.table_profile(_fraud(spark, data_dir))
+
+
+def preview_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five fraud rows with the smallest ids."""
+    return profiling.preview(_fraud(spark, data_dir), "txn_id")
+
+
+def class_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count and share of legitimate and fraudulent rows."""
+    return profiling.class_distribution(_fraud(spark, data_dir))
+
+
+def amount_histogram_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fifty-bin amount histogram per class."""
+    return profiling.histogram_by_class(_fraud(spark, data_dir))
+
+
+def account_age_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box-plot statistics of account age per class."""
+    return profiling.box_stats_by_class(_fraud(spark, data_dir))
+
+
+def feature_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation matrix of five features and the label."""
+    return profiling.correlation_matrix(_fraud(spark, data_dir))
+
+
+def fraud_rate_by_merchant(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud share per merchant category."""
+    return profiling.fraud_rate_by_merchant(_fraud(spark, data_dir))
+
+
+def fraud_rate_by_weekend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud share on weekends and weekdays."""
+    return profiling.fraud_rate_by_weekend(_fraud(spark, data_dir))
+
+
+def approx_amount_quantiles_by_class(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate amount quantiles per class."""
+    return sketches.approx_amount_quantiles_by_class(_fraud(spark, data_dir))
+
+
+def approx_distinct_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct cards per station and month."""
+    return sketches.approx_distinct_cards(read_table(spark, data_dir, "card_transaction"))
+
+
+def approx_unit_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate unit price quantiles per card product."""
+    return sketches.approx_unit_price_quantiles(read_table(spark, data_dir, "card_transaction"))
+
+
+def rule_risk_score(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hand-set risk score and rule flag per transaction."""
+    return features.rule_risk_score(_fraud(spark, data_dir))
+
+
+def _rule_scored(spark: SparkSession, data_dir: str) -> DataFrame:
+    return (features.with_rule_score(_fraud(spark, data_dir))
+            .withColumnRenamed("rule_flag", "prediction"))
+
+
+def model_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Accuracy of the rule flag as a fraud prediction."""
+    return evaluation.accuracy(_rule_scored(spark, data_dir))
+
+
+def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Confusion matrix of the rule flag against the label."""
+    return evaluation.confusion_matrix(_rule_scored(spark, data_dir))
+
+
+def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Classification report of the rule flag against the label."""
+    return evaluation.classification_report(_rule_scored(spark, data_dir))
+
+
+def encode_merchant_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alphabetical integer code of the merchant category."""
+    fraud = _fraud(spark, data_dir)
+    return features.encode_category(fraud).select("txn_id", "merchant_category",
+                                                  "merchant_category_encoded")
+
+
+def assemble_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows: seven features in order and the label."""
+    return features.assemble_features(features.encode_category(_fraud(spark, data_dir)))
+
+
+def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Seeded, class-preserving 80/20 split of the feature rows."""
+    rows = features.stratified_split(assemble_features(spark, data_dir))
+    return rows.select("txn_id", "is_fraud", "split")
+
+
+def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feature rows z-scored with training statistics."""
+    rows = features.stratified_split(assemble_features(spark, data_dir))
+    scaled, _ = features.standard_scale(rows)
+    return scaled.select("txn_id", "split", "scaled")
+
+
+def logistic_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Logistic model predictions on the test rows."""
+    study = _study(spark, data_dir)
+    return models.predict(study.logistic, study.rows("test"))
+
+
+def forest_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest predictions on the test rows."""
+    study = _study(spark, data_dir)
+    return models.predict(study.forest, study.rows("test"))
+
+
+def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both test accuracies and the chosen model."""
+    return fraud_study.model_choice(spark, _study(spark, data_dir))
+
+
+def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impurity importance of each feature in the forest."""
+    return models.feature_importance(_study(spark, data_dir).forest, spark=spark)
+
+
+def score_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feature row scored with the chosen model."""
+    study = _study(spark, data_dir)
+    return models.score(study.best, study.split_rows)
+
+
+def score_example_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Three new transactions scored with the chosen model."""
+    schema = T.StructType([T.StructField("row_no", T.IntegerType()),
+                           T.StructField("features", T.ArrayType(T.DoubleType()))])
+    rows = table_from_rows(spark, [(n, list(f)) for n, f in EXAMPLE_TRANSACTIONS], schema)
+    scored = models.score(_study(spark, data_dir).best, rows, id_col="row_no")
+    return scored.select("row_no", "prediction", "status", "confidence")
+
+
+def _model_base(spark: SparkSession, data_dir: str) -> str:
+    return shared_path(spark, "fraud_model", data_tag(data_dir))
+
+
+def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Save the chosen model, load it back and compare its test predictions."""
+    study = _study(spark, data_dir)
+    base = _model_base(spark, data_dir)
+    run_id, folder = start_run(base)
+    fraud_study.save_bundle(study, folder)
+    publish(spark, base, run_id, {"best_model": study.best_name})
+    loaded, _ = fraud_study.load_bundle(spark, folder)
+    test = study.rows("test")
+    before = models.predict(study.best, test).select("txn_id",
+                                                     F.col("prediction").alias("prediction_before"))
+    after = models.predict(loaded, test).select(F.col("txn_id").alias("_id"),
+                                                F.col("prediction").alias("prediction_after"))
+    joined = before.join(after, before["txn_id"] == after["_id"], "inner")
+    return joined.select("txn_id", "prediction_before", "prediction_after",
+                         (F.col("prediction_before") == F.col("prediction_after")).alias("same"))
+
+
+def fraud_study_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole study, written as a published run; returns the summary row."""
+    study = _study(spark, data_dir)
+    out_base = shared_path(spark, "fraud_study", data_tag(data_dir))
+    summary, _ = fraud_study.run_fraud_study(spark, _fraud(spark, data_dir), out_base, study)
+    return summary
+
+
+def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The study summary with its figures formatted as text, also written as text."""
+    study = _study(spark, data_dir)
+    out = fraud_study.run_summary(fraud_study.summary(spark, study))
+    base = shared_path(spark, "run_summary", data_tag(data_dir))
+    run_id, folder = start_run(base)
+    text = out.select(F.concat_ws(" | ", "model_name", "accuracy_text", "dataset_size",
+                                  "train_size", "test_size", "fraud_rate_text",
+                                  F.array_join("features", ", ")).alias("value"))
+    text.coalesce(1).write.mode("errorifexists").text(folder)
+    publish(spark, base, run_id, {})
+    return out
