@@ -24,7 +24,8 @@ from forecourt.operators import (
     rollups,
     sketches,
 )
-from forecourt.plans import fraud_study
+from forecourt.plans import dashboard_refresh as dashboard_refresh_plan
+from forecourt.plans import extract, fraud_study
 from forecourt.plans.publish import publish, start_run, write_published_table
 from forecourt.session import data_tag, shared_path
 from forecourt.sources.rows import table_from_rows
@@ -436,3 +437,40 @@ def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     text.coalesce(1).write.mode("errorifexists").text(folder)
     publish(spark, base, run_id, {})
     return out
+
+
+# --- extract, CSV and dashboard load -----------------------------------------
+
+def _extract_base(spark: SparkSession, data_dir: str, name: str = "extract") -> str:
+    return shared_path(spark, name, data_tag(data_dir))
+
+
+def load_source_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows and declared column count of each of the ten operational tables."""
+    return extract.source_table_counts(extract.load_sources(spark, data_dir))
+
+
+def extract_reports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build, write and publish the eleven reports; one row per report with its rows."""
+    return extract.run_extract(spark, extract.load_sources(spark, data_dir), AS_OF,
+                               _extract_base(spark, data_dir))
+
+
+def extract_restart(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stop the extract part-way, rerun it, and count what is published."""
+    return extract.extract_restart_drill(spark, extract.load_sources(spark, data_dir), AS_OF,
+                                         _extract_base(spark, data_dir, "extract_restart"))
+
+
+def report_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the reports as CSV, read them back typed, and compare."""
+    return extract.csv_round_trip(spark, extract.load_sources(spark, data_dir), AS_OF,
+                                  _extract_base(spark, data_dir, "extract_round_trip"))
+
+
+def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Extract the reports, then load the dashboard from the saved files."""
+    base = _extract_base(spark, data_dir, "extract_dashboard")
+    extract.run_extract(spark, extract.load_sources(spark, data_dir), AS_OF, base)
+    return dashboard_refresh_plan.refresh(spark, base, _extract_base(spark, data_dir, "dashboard"),
+                                          AS_OF)

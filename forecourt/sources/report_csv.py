@@ -27,6 +27,8 @@ def write_report_csv(df: DataFrame, path: str) -> None:
        .option("timestampNTZFormat", TIMESTAMP_TEXT)
        .option("timestampFormat", TIMESTAMP_TEXT)
        .option("dateFormat", DATE_TEXT)
+       .option("ignoreLeadingWhiteSpace", False)
+       .option("ignoreTrailingWhiteSpace", False)
        .csv(path))
 
 
@@ -46,5 +48,6 @@ def read_report_csv(spark: SparkSession, path: str, report: str) -> DataFrame:
     raw = (spark.read.schema(text_schema)
            .option("header", True)
            .option("mode", "PERMISSIVE")
+           .option("multiLine", True)
            .csv(path))
     return coerce_dates(raw, date_col, schema[date_col].dataType)
