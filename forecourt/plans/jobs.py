@@ -26,9 +26,11 @@ from forecourt.operators import (
 )
 from forecourt.plans import dashboard_refresh as dashboard_refresh_plan
 from forecourt.plans import extract, fraud_study
-from forecourt.plans.publish import publish, start_run, write_published_table
+from forecourt.plans.publish import latest, publish, start_run, write_published_table
 from forecourt.session import data_tag, shared_path
 from forecourt.sources.rows import table_from_rows
+from forecourt.streaming import reports as stream_reports
+from forecourt.streaming import scoring as stream_scoring
 from forecourt.sources.tables import load_tables, read_table
 
 # Report date and dashboard range of the registered query entries.
@@ -474,3 +476,55 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     extract.run_extract(spark, extract.load_sources(spark, data_dir), AS_OF, base)
     return dashboard_refresh_plan.refresh(spark, base, _extract_base(spark, data_dir, "dashboard"),
                                           AS_OF)
+
+
+# --- streaming -----------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
+    base = shared_path(spark, "streaming", name, data_tag(data_dir))
+    return f"{base}/out", f"{base}/checkpoint"
+
+
+def streaming_card_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card sales report kept current from the card feed."""
+    out, ckpt = _stream_dirs(spark, data_dir, "card_sales")
+    feed = stream_reports.read_feed(spark, data_dir, "card_transaction")
+    return stream_reports.keep_current(spark, stream_reports.card_sales_stream(feed, AS_OF),
+                                       stream_reports.CARD_SALES_KEYS, out, ckpt)
+
+
+def streaming_coupon_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coupon sales report kept current from the redemption feed."""
+    out, ckpt = _stream_dirs(spark, data_dir, "coupon_sales")
+    feed = stream_reports.read_feed(spark, data_dir, "coupon_transaction")
+    return stream_reports.keep_current(spark, stream_reports.coupon_sales_stream(feed, AS_OF),
+                                       stream_reports.COUPON_SALES_KEYS, out, ckpt)
+
+
+def streaming_swipe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Swipe sales report kept current from the point-of-sale feed."""
+    out, ckpt = _stream_dirs(spark, data_dir, "swipe_sales")
+    feed = stream_reports.read_feed(spark, data_dir, "swipe_transaction")
+    return stream_reports.keep_current(spark, stream_reports.swipe_sales_stream(feed, AS_OF),
+                                       stream_reports.SWIPE_SALES_KEYS, out, ckpt)
+
+
+def streaming_station_hourly_litres(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hourly card litres and transactions per station from the card feed."""
+    out, ckpt = _stream_dirs(spark, data_dir, "station_hourly_litres")
+    feed = stream_reports.read_feed(spark, data_dir, "card_transaction")
+    return stream_reports.keep_current(spark, stream_reports.station_hourly_litres(feed),
+                                       stream_reports.HOURLY_KEYS, out, ckpt)
+
+
+def streaming_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score arriving fraud-table rows with the saved model."""
+    base = _model_base(spark, data_dir)
+    manifest = latest(spark, base)
+    if manifest is None:
+        model_save_load(spark, data_dir).count()
+        manifest = latest(spark, base)
+    model, codes = fraud_study.load_bundle(spark, manifest["folder"])
+    out, ckpt = _stream_dirs(spark, data_dir, f"fraud_scoring_{manifest['run_id']}")
+    feed = stream_reports.read_feed(spark, data_dir, "fraud_txn")
+    return stream_scoring.run_scoring(spark, feed, model, codes, out, ckpt)
