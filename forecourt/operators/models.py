@@ -70,17 +70,35 @@ def fit_logistic(train: DataFrame, stats: Sequence[tuple[float, float]],
 
 def fit_forest(train: DataFrame, label: str = LABEL, trees: int = 100, seed: int = 42,
                max_depth: int = 20, features_per_split: str = "2",
-               size: int = len(FEATURES)) -> PipelineModel:
-    """Fit the random forest on the unscaled features of ``train``."""
+               size: int = len(FEATURES), max_memory_mb: int = 1024) -> PipelineModel:
+    """Fit the random forest on the unscaled features of ``train``.
+
+    ``max_memory_mb`` bounds the split statistics gathered per pass; a larger
+    budget grows more nodes per pass over the data.
+    """
     rf = RandomForestClassifier(featuresCol=_VEC, labelCol=label, numTrees=trees, seed=seed,
                                 maxDepth=max_depth, featureSubsetStrategy=features_per_split,
                                 impurity="gini", bootstrap=True, subsamplingRate=1.0,
                                 minInstancesPerNode=1, cacheNodeIds=True,
+                                maxMemoryInMB=max_memory_mb,
                                 probabilityCol="_probability", rawPredictionCol="_raw",
                                 predictionCol="_prediction")
     return Pipeline(stages=[_unpack(size), _assembler(size), rf]).fit(train)
 
 
+def training_layout(rows: DataFrame, id_col: str = "txn_id",
+                    partitions: int | None = None) -> DataFrame:
+    """Rows spread over ``partitions`` (default: the cluster's cores) by id, sorted by id.
+
+    Model fits run one task per partition, so a small or single-file input
+    is spread out first.  Hash placement and sorting by id make each
+    partition's rows, and so the forest's bootstrap draws, depend only on
+    the data and the partition count.
+    """
+    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(n, id_col).sortWithinPartitions(id_col)
+
+
 def model_kind(model: PipelineModel) -> str:
     """``Random Forest`` or ``Logistic Regression``, from the last stage."""
     return FOREST if isinstance(model.stages[-1], RandomForestClassificationModel) else LOGISTIC

@@ -71,7 +71,7 @@ def fit_study(fraud_txn: DataFrame, test_size: float = 0.2, seed: int = 42, tree
     sizes = {r["split"]: int(r["count"]) for r in split_rows.groupBy("split").count().collect()}
     overall = fraud_txn.agg(F.count(F.lit(1)).alias("n"),
                             F.avg(features.LABEL).alias("rate")).collect()[0]
-    train = split_rows.filter(F.col("split") == "train")
+    train = models.training_layout(split_rows.filter(F.col("split") == "train"))
     test = split_rows.filter(F.col("split") == "test")
     stats = features.scale_stats(train, len(features.FEATURES))
     logistic = models.fit_logistic(train, stats)

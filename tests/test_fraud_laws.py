@@ -151,7 +151,7 @@ def test_models_keep_their_laws(spark, study):
 
 
 def test_forest_is_reproducible(spark, study):
-    again = models.fit_forest(study.rows("train"))
+    again = models.fit_forest(models.training_layout(study.rows("train")))
     a = models.predict(study.forest, study.rows("test")).orderBy("txn_id").collect()
     b = models.predict(again, study.rows("test")).orderBy("txn_id").collect()
     assert a == b
