@@ -20,6 +20,7 @@ from forecourt.operators import (
     features,
     models,
     profiling,
+    quality,
     reports,
     rollups,
     sketches,
@@ -528,3 +529,15 @@ def streaming_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     out, ckpt = _stream_dirs(spark, data_dir, f"fraud_scoring_{manifest['run_id']}")
     feed = stream_reports.read_feed(spark, data_dir, "fraud_txn")
     return stream_scoring.run_scoring(spark, feed, model, codes, out, ckpt)
+
+
+# --- data quality ----------------------------------------------------------------
+
+def suspected_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card rows repeating a sale within two minutes."""
+    return quality.suspected_double_postings(read_table(spark, data_dir, "card_transaction"))
+
+
+def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card rows per sale day that arrived a day or more late."""
+    return quality.late_arrivals(read_table(spark, data_dir, "card_transaction"))
