@@ -121,6 +121,30 @@ def split_order_key(id_col: str, seed: int) -> F.Column:
     return F.md5(F.concat_ws(":", F.lit(str(seed)), F.col(id_col).cast(T.StringType())))
 
 
+def _quota_table(hist: DataFrame, label: str, test_size: float) -> DataFrame:
+    """Per class: its test quota, from the bucket histogram (one row per class).
+
+    The same rule as :func:`split_quotas`, in integers: ``n_test = ceil(p/q
+    * n)`` for ``test_size = p/q``, ``floor(n_test * n_c / n)`` per class, and
+    the rest to the largest remainders.  The windows span one row per class.
+    """
+    frac = Fraction(repr(test_size))
+    p, q = frac.numerator, frac.denominator
+    cls = hist.groupBy(label).agg(F.sum("_n").alias("_nc"))
+    everything = Window.partitionBy()
+    n = F.sum("_nc").over(everything)
+    with_n = cls.withColumn("_all", n).withColumn(
+        "_ntest", F.floor((F.col("_all") * p + (q - 1)) / q).cast(T.LongType()))
+    prod = F.col("_ntest") * F.col("_nc")
+    base = with_n.withColumn("_base", F.floor(prod / F.col("_all")).cast(T.LongType())) \
+                 .withColumn("_rem", F.pmod(prod, F.col("_all")))
+    order = Window.orderBy(F.desc("_rem"), label)
+    ranked = (base.withColumn("_missing", F.col("_ntest") - F.sum("_base").over(everything))
+                  .withColumn("_ord", F.row_number().over(order)))
+    return ranked.select(label, (F.col("_base") + F.when(F.col("_ord") <= F.col("_missing"), 1)
+                                 .otherwise(0)).alias("_quota"))
+
+
 def stratified_split(assembled: DataFrame, label: str = LABEL, id_col: str = ID,
                      test_size: float = 0.2, seed: int = 42,
                      prefix_hex_digits: int = 4) -> DataFrame:
@@ -128,26 +152,23 @@ def stratified_split(assembled: DataFrame, label: str = LABEL, id_col: str = ID,
 
     Each class sends its quota of rows with the smallest seeded keys to
     ``test``.  The rows are not ranked as a whole: keys are bucketed by
-    their first hex digits, a per-class running count over the bucket
-    histogram (16^digits rows per class) finds the one bucket that holds
-    each class's cut, and only the rows of that bucket are ranked.  The
-    result depends on the data and seed only, never on the partitioning.
+    their first hex digits, and a per-class running count over the bucket
+    histogram (at most 16^digits rows per class) finds the one bucket that
+    holds each class's cut; only the rows of that bucket are ranked.  The
+    quotas come from the same histogram, so the rows are read twice in all.
+    The result depends on the data and seed only, never on the partitioning.
     """
     keyed = (assembled.withColumn("_k", split_order_key(id_col, seed))
                       .withColumn("_b", F.conv(F.substring("_k", 1, prefix_hex_digits), 16, 10)
                                   .cast(T.LongType())))
-    counts = {int(r[0]): int(r[1]) for r in keyed.groupBy(label).count().collect()}
-    quotas = split_quotas(counts, test_size)
-    quota = F.create_map(*[x for c, q in quotas.items() for x in (F.lit(c), F.lit(q))]) \
-        if quotas else F.create_map()
     hist = keyed.groupBy(label, "_b").agg(F.count(F.lit(1)).alias("_n"))
+    quotas = _quota_table(hist, label, test_size)
     w = Window.partitionBy(label).orderBy("_b").rowsBetween(Window.unboundedPreceding, 0)
-    hist = (hist.withColumn("_cum", F.sum("_n").over(w))
-                .withColumn("_quota", quota[F.col(label)]))
-    cut = (hist.filter((F.col("_cum") - F.col("_n") < F.col("_quota"))
-                       & (F.col("_cum") >= F.col("_quota")))
-               .select(label, F.col("_b").alias("_cut_b"),
-                       (F.col("_quota") - (F.col("_cum") - F.col("_n"))).alias("_need")))
+    cum = hist.join(quotas, label).withColumn("_cum", F.sum("_n").over(w))
+    cut = (cum.filter((F.col("_cum") - F.col("_n") < F.col("_quota"))
+                      & (F.col("_cum") >= F.col("_quota")))
+              .select(label, F.col("_b").alias("_cut_b"),
+                      (F.col("_quota") - (F.col("_cum") - F.col("_n"))).alias("_need")))
     tagged = keyed.join(cut, label, "left")
     in_cut = F.col("_b") == F.col("_cut_b")
     plain = tagged.filter(~in_cut | F.col("_cut_b").isNull()).withColumn(

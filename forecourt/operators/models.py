@@ -129,6 +129,51 @@ def score(model: PipelineModel, rows: DataFrame, id_col: str = "txn_id") -> Data
     )
 
 
+def logistic_regression(train: DataFrame, test: DataFrame,
+                        stats: Sequence[tuple[float, float]] | None = None,
+                        label: str = LABEL) -> tuple[PipelineModel, DataFrame]:
+    """Fit the scaled logistic model on ``train`` and predict ``test``.
+
+    Without ``stats`` the scaling statistics are taken from ``train``.
+    """
+    from forecourt.operators.features import scale_stats
+
+    stats = stats or scale_stats(train, len(FEATURES))
+    model = fit_logistic(train, stats, label=label)
+    return model, predict(model, test, label=label)
+
+
+def random_forest(train: DataFrame, test: DataFrame, trees: int = 100, seed: int = 42,
+                  max_depth: int = 20, label: str = LABEL) -> tuple[PipelineModel, DataFrame]:
+    """Fit the forest on ``train`` and predict ``test``."""
+    model = fit_forest(train, label=label, trees=trees, seed=seed, max_depth=max_depth)
+    return model, predict(model, test, label=label)
+
+
+def select_best_model(candidates: dict[str, PipelineModel], test: DataFrame,
+                      label: str = LABEL) -> tuple[str, DataFrame]:
+    """Test accuracy of each candidate, best first; the forest wins a tie.
+
+    Returns the winner's name and a table ``(model_name, accuracy)``.
+    """
+    from forecourt.operators.evaluation import accuracy
+
+    spark = test.sparkSession
+    rows = []
+    for name, model in candidates.items():
+        acc = accuracy(predict(model, test, label=label)).collect()[0]["accuracy"]
+        rows.append((name, float(acc) if acc is not None else 0.0,
+                     0 if model_kind(model) == FOREST else 1))
+    rows.sort(key=lambda r: (-r[1], r[2]))
+    table = spark.createDataFrame([(n, a) for n, a, _ in rows], "model_name string, accuracy double")
+    return rows[0][0], table
+
+
+def score_transactions(model: PipelineModel, rows: DataFrame, id_col: str = "txn_id") -> DataFrame:
+    """Score feature rows with ``model``: prediction, probabilities, status, confidence."""
+    return score(model, rows, id_col)
+
+
 def feature_importance(model: PipelineModel, names: Sequence[str] = FEATURES,
                        spark: SparkSession | None = None) -> DataFrame:
     """Impurity importance of each feature in the forest, largest first."""

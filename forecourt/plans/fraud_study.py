@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -71,11 +72,16 @@ def fit_study(fraud_txn: DataFrame, test_size: float = 0.2, seed: int = 42, tree
     sizes = {r["split"]: int(r["count"]) for r in split_rows.groupBy("split").count().collect()}
     overall = fraud_txn.agg(F.count(F.lit(1)).alias("n"),
                             F.avg(features.LABEL).alias("rate")).collect()[0]
-    train = models.training_layout(split_rows.filter(F.col("split") == "train"))
+    # Both fits read the training rows; keep them once, spread over all cores.
+    train = models.training_layout(split_rows.filter(F.col("split") == "train")).persist(
+        StorageLevel.MEMORY_AND_DISK)
     test = split_rows.filter(F.col("split") == "test")
-    stats = features.scale_stats(train, len(features.FEATURES))
-    logistic = models.fit_logistic(train, stats)
-    forest = models.fit_forest(train, trees=trees, seed=seed, max_depth=max_depth)
+    try:
+        stats = features.scale_stats(train, len(features.FEATURES))
+        logistic = models.fit_logistic(train, stats)
+        forest = models.fit_forest(train, trees=trees, seed=seed, max_depth=max_depth)
+    finally:
+        train.unpersist()
     return FraudStudy(
         codes=codes, split_rows=split_rows, stats=stats, logistic=logistic, forest=forest,
         lr_accuracy=_accuracy_of(logistic, test), rf_accuracy=_accuracy_of(forest, test),
