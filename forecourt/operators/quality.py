@@ -2,7 +2,7 @@
 
 The reports count card rows as the source holds them, double postings and
 late rows included.  These views show how many there are, so a team can
-judge the reports and choose a streaming lateness bound.
+assess the reports and choose a streaming lateness bound.
 
 Both avoid one-task windows over raw rows.  Double postings are looked for
 within (sale key, hour) partitions, with the last row of the previous hour

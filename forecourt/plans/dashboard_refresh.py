@@ -12,7 +12,6 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.operators import dashboard
@@ -79,7 +78,3 @@ def refresh(spark: SparkSession, extract_base: str, out_base: str, as_of: dt.dat
            kpi["swipe_litres"], kpi["total_litres"], kpi["total_revenue"],
            rows("combined_channels"), rows("daily_litres"), rows("company_usd_trend"))
     return spark.createDataFrame([row], SUMMARY_SCHEMA)
-
-
-def dashboard_row_count(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).collect()[0][0]
