@@ -481,41 +481,48 @@ def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- streaming -----------------------------------------------------------------
 
-def _stream_dirs(spark: SparkSession, data_dir: str, name: str) -> tuple[str, str]:
-    base = shared_path(spark, "streaming", name, data_tag(data_dir))
+def _stream_dirs(spark: SparkSession, data_dir: str, name: str, tag: str) -> tuple[str, str]:
+    base = shared_path(spark, "streaming", name, data_tag(data_dir), tag)
     return f"{base}/out", f"{base}/checkpoint"
 
 
+def _keep_current(spark: SparkSession, data_dir: str, name: str, aggregated: DataFrame,
+                  keys: tuple[str, ...]) -> DataFrame:
+    tag = stream_reports.stream_tag(aggregated, AS_OF)
+    out, ckpt = _stream_dirs(spark, data_dir, name, tag)
+    return stream_reports.keep_current(spark, aggregated, keys, out, ckpt)
+
+
 def streaming_card_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card sales report kept current from the card feed."""
-    out, ckpt = _stream_dirs(spark, data_dir, "card_sales")
     feed = stream_reports.read_feed(spark, data_dir, "card_transaction")
-    return stream_reports.keep_current(spark, stream_reports.card_sales_stream(feed, AS_OF),
-                                       stream_reports.CARD_SALES_KEYS, out, ckpt)
+    return _keep_current(spark, data_dir, "card_sales",
+                         stream_reports.card_sales_stream(feed, AS_OF),
+                         stream_reports.CARD_SALES_KEYS)
 
 
 def streaming_coupon_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Coupon sales report kept current from the redemption feed."""
-    out, ckpt = _stream_dirs(spark, data_dir, "coupon_sales")
     feed = stream_reports.read_feed(spark, data_dir, "coupon_transaction")
-    return stream_reports.keep_current(spark, stream_reports.coupon_sales_stream(feed, AS_OF),
-                                       stream_reports.COUPON_SALES_KEYS, out, ckpt)
+    return _keep_current(spark, data_dir, "coupon_sales",
+                         stream_reports.coupon_sales_stream(feed, AS_OF),
+                         stream_reports.COUPON_SALES_KEYS)
 
 
 def streaming_swipe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Swipe sales report kept current from the point-of-sale feed."""
-    out, ckpt = _stream_dirs(spark, data_dir, "swipe_sales")
     feed = stream_reports.read_feed(spark, data_dir, "swipe_transaction")
-    return stream_reports.keep_current(spark, stream_reports.swipe_sales_stream(feed, AS_OF),
-                                       stream_reports.SWIPE_SALES_KEYS, out, ckpt)
+    return _keep_current(spark, data_dir, "swipe_sales",
+                         stream_reports.swipe_sales_stream(feed, AS_OF),
+                         stream_reports.SWIPE_SALES_KEYS)
 
 
 def streaming_station_hourly_litres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly card litres and transactions per station from the card feed."""
-    out, ckpt = _stream_dirs(spark, data_dir, "station_hourly_litres")
     feed = stream_reports.read_feed(spark, data_dir, "card_transaction")
-    return stream_reports.keep_current(spark, stream_reports.station_hourly_litres(feed),
-                                       stream_reports.HOURLY_KEYS, out, ckpt)
+    return _keep_current(spark, data_dir, "station_hourly_litres",
+                         stream_reports.station_hourly_litres(feed),
+                         stream_reports.HOURLY_KEYS)
 
 
 def streaming_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -526,8 +533,10 @@ def streaming_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
         model_save_load(spark, data_dir).count()
         manifest = latest(spark, base)
     model, codes = fraud_study.load_bundle(spark, manifest["folder"])
-    out, ckpt = _stream_dirs(spark, data_dir, f"fraud_scoring_{manifest['run_id']}")
     feed = stream_reports.read_feed(spark, data_dir, "fraud_txn")
+    scored = stream_scoring.score_stream(feed, model, codes)
+    out, ckpt = _stream_dirs(spark, data_dir, "fraud_scoring",
+                             stream_reports.stream_tag(scored, manifest["run_id"]))
     return stream_scoring.run_scoring(spark, feed, model, codes, out, ckpt)
 
 

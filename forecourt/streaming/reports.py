@@ -14,7 +14,8 @@ state store (see :data:`forecourt.session.RECOMMENDED_CONF`) holds on disk.
 Output is a changelog: in update mode each micro-batch writes the groups
 it changed into ``<out>/epoch=<id>/``, skipping an epoch already written
 in full, so a replayed batch after a restart neither loses nor doubles
-rows.  :func:`current_report` reads the newest version of every group.
+rows.  :func:`current_report` reads the newest version of every group,
+starting from the newest snapshot that :func:`compact` wrote.
 The checkpoint folder keeps the source offsets and the aggregation state,
 so a restart resumes where the stopped run ended.
 """
@@ -32,6 +33,7 @@ from forecourt.operators import reports
 from forecourt.schemas import ALL_SCHEMAS
 
 EPOCH = "epoch"
+SNAPSHOTS = "_snapshots"
 
 CARD_SALES_KEYS = ("sale_date", "service_station_id", "service_station_name", "product")
 COUPON_SALES_KEYS = CARD_SALES_KEYS
@@ -83,16 +85,72 @@ def run_update_stream(aggregated: DataFrame, out_dir: str, checkpoint_dir: str)
     query.awaitTermination()
 
 
+def _epochs_and_snapshot(spark: SparkSession, out_dir: str) -> tuple[list[int], int | None]:
+    """Epochs with written output, and the newest complete snapshot's epoch."""
+    fs, hpath = _hadoop_fs(spark, out_dir)
+    epochs = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if name.startswith(f"{EPOCH}="):
+            epochs.append(int(name.split("=", 1)[1]))
+    snap = None
+    fs2, spath = _hadoop_fs(spark, f"{out_dir}/{SNAPSHOTS}")
+    if fs2.exists(spath):
+        for st in fs2.listStatus(spath):
+            name = st.getPath().getName()
+            if name.isdigit() and fs2.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
+                    f"{out_dir}/{SNAPSHOTS}/{name}/_SUCCESS")):
+                snap = max(snap or -1, int(name))
+    return sorted(epochs), snap
+
+
 def current_report(spark: SparkSession, out_dir: str, keys: Sequence[str],
                    schema: T.StructType) -> DataFrame:
-    """The newest version of each group in a changelog (NULL keys group together)."""
+    """The newest version of each group in a changelog (NULL keys group together).
+
+    Reads the newest complete snapshot, if any, and only the epochs written
+    after it; the epoch filter prunes older epoch folders from the scan.
+    """
     fs, hpath = _hadoop_fs(spark, out_dir)
     if not fs.exists(hpath):
         return spark.createDataFrame([], schema)
-    log = spark.read.parquet(out_dir)
+    epochs, snap = _epochs_and_snapshot(spark, out_dir)
+    cols = schema.fieldNames()
+    parts = []
+    if snap is not None:
+        parts.append(spark.read.parquet(f"{out_dir}/{SNAPSHOTS}/{snap:012d}")
+                     .select(*cols, F.lit(snap).cast(T.IntegerType()).alias(EPOCH)))
+    if any(e > (snap if snap is not None else -1) for e in epochs):
+        log = spark.read.parquet(out_dir)
+        if snap is not None:
+            log = log.filter(F.col(EPOCH) > snap)
+        parts.append(log.select(*cols, F.col(EPOCH).cast(T.IntegerType())))
+    if not parts:
+        return spark.createDataFrame([], schema)
+    log = parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
     w = Window.partitionBy(*keys).orderBy(F.desc(EPOCH))
     return (log.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") == 1)
-               .select(*schema.fieldNames()))
+               .select(*cols))
+
+
+def compact(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: T.StructType,
+            every: int = 50) -> int | None:
+    """Write the current report as a snapshot once ``every`` epochs followed the last one.
+
+    Returns the epoch of the snapshot written, or None.  Nothing is removed:
+    readers simply start from the newest snapshot.
+    """
+    fs, hpath = _hadoop_fs(spark, out_dir)
+    if not fs.exists(hpath):
+        return None
+    epochs, snap = _epochs_and_snapshot(spark, out_dir)
+    newer = [e for e in epochs if snap is None or e > snap]
+    if len(newer) < every:
+        return None
+    top = max(newer)
+    current = current_report(spark, out_dir, keys, schema)
+    current.write.mode("errorifexists").parquet(f"{out_dir}/{SNAPSHOTS}/{top:012d}")
+    return top
 
 
 def card_sales_stream(feed: DataFrame, as_of: dt.date) -> DataFrame:
@@ -119,7 +177,26 @@ def station_hourly_litres(card_transaction: DataFrame) -> DataFrame:
 
 
 def keep_current(spark: SparkSession, aggregated: DataFrame, keys: Sequence[str],
-                 out_dir: str, checkpoint_dir: str) -> DataFrame:
-    """Run the stream over what has arrived and return the current report."""
+                 out_dir: str, checkpoint_dir: str, compact_every: int = 50) -> DataFrame:
+    """Run the stream over what has arrived and return the current report.
+
+    Every ``compact_every`` epochs the current report is snapshotted, so the
+    read never scans more than that many epochs of changes.
+    """
     run_update_stream(aggregated, out_dir, checkpoint_dir)
+    compact(spark, out_dir, keys, aggregated.schema, every=compact_every)
     return current_report(spark, out_dir, keys, aggregated.schema)
+
+
+def stream_tag(aggregated: DataFrame, *params: object) -> str:
+    """A short tag of a stream's output schema, parameters and library version.
+
+    Checkpoints and changelogs live under it, so a changed report or report
+    date starts fresh state instead of resuming state it cannot use.
+    """
+    import hashlib
+
+    from forecourt import __version__
+
+    text = "|".join([__version__, aggregated.schema.json(), *map(str, params)])
+    return hashlib.sha1(text.encode()).hexdigest()[:12]

@@ -107,3 +107,17 @@ def test_streaming_scoring_equals_batch_scoring(spark, sf001, scratch):
     j = got.alias("g").join(batch.alias("b"), "txn_id")
     assert j.filter(F.abs(F.col("g.prob_fraud") - F.col("b.prob_fraud")) > 1e-12).count() == 0
     assert j.filter(F.col("g.prediction") != F.col("b.prediction")).count() == 0
+
+
+def test_compaction_keeps_the_current_report(spark, odd, scratch):
+    release = _split_feed(spark, odd, "card_transaction", scratch, "id", parts=6)
+    out, ckpt = os.path.join(scratch, "out"), os.path.join(scratch, "ckpt")
+    for i in range(6):
+        release(i)
+        feed = stream_reports.read_feed(spark, scratch, "card_transaction", max_files_per_trigger=1)
+        got = stream_reports.keep_current(spark, stream_reports.card_sales_stream(feed, jobs.AS_OF),
+                                          stream_reports.CARD_SALES_KEYS, out, ckpt,
+                                          compact_every=2)
+    assert len(os.listdir(os.path.join(out, stream_reports.SNAPSHOTS))) >= 2
+    expected = reports.card_sales(read_table(spark, odd, "card_transaction"), jobs.AS_OF)
+    assert _same(got, expected.select(*got.columns))
