@@ -28,7 +28,7 @@ from forecourt.operators import (
 from forecourt.plans import dashboard_refresh as dashboard_refresh_plan
 from forecourt.plans import extract, fraud_study
 from forecourt.plans.publish import latest, publish, start_run, write_published_table
-from forecourt.session import data_tag, shared_path
+from forecourt.session import data_tag, shared_path, shared_root
 from forecourt.sources.rows import table_from_rows
 from forecourt.streaming import reports as stream_reports
 from forecourt.streaming import scoring as stream_scoring
@@ -356,7 +356,9 @@ def stratified_split(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def standard_scale(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feature rows z-scored with training statistics."""
-    rows = features.stratified_split(assemble_features(spark, data_dir))
+    shared_root(spark)
+    # The statistics and the scaled rows both read the split: checkpoint it once.
+    rows = features.stratified_split(assemble_features(spark, data_dir)).checkpoint()
     scaled, _ = features.standard_scale(rows)
     return scaled.select("txn_id", "split", "scaled")
 
