@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forecourt.operators.joins import left_join_spreading_nulls
+
 FEATURES = (
     "transaction_amount",
     "account_age_days",
@@ -74,7 +76,8 @@ def encode_category(df: DataFrame, col: str = "merchant_category",
     """``df`` plus ``<col>_encoded`` from the dictionary; NULL or unknown values give -1."""
     codes = category_codes(df, col) if codes is None else codes
     d = codes.select(F.col("value").alias("_cat_value"), F.col("code").alias("_cat_code"))
-    joined = df.join(d, df[col] == d["_cat_value"], "left")
+    spread = [ID] if ID in df.columns else df.columns
+    joined = left_join_spreading_nulls(df, d, col, "_cat_value", spread)
     return (joined.withColumn(f"{col}_encoded",
                               F.coalesce(F.col("_cat_code"), F.lit(-1)).cast(T.IntegerType()))
                   .drop("_cat_value", "_cat_code"))

@@ -39,6 +39,7 @@ from forecourt.functions import (
     rounded_ratio,
 )
 from forecourt.functions.dates import DEFAULT_LOOK_BACK_DAYS
+from forecourt.operators.joins import left_join_spreading_nulls
 
 DateLike = dt.date | str | None
 
@@ -211,13 +212,15 @@ def discounted_transactions(card_transaction: DataFrame, company: DataFrame,
     Rows with an unknown company or customer stay, with a NULL name.  Money
     columns are divided by 100.  Newest first.  The joins are left outer on
     unique ids; Spark broadcasts a side only when its measured size is
-    under the broadcast threshold.
+    under the broadcast threshold; rows without an id are spread over many
+    join partitions instead of landing in one.
     """
     t = discounted_rows(card_transaction, as_of, look_back_days, numeric_test).alias("t")
     c = company.select(F.col("id").alias("_company_id"), "name")
     k = card_customer.select(F.col("id").alias("_customer_id"), "first_name")
-    joined = (t.join(c, t["company_id"] == c["_company_id"], "left")
-               .join(k, t["customer_id"] == k["_customer_id"], "left"))
+    spread = ("id", "created_at")
+    with_company = left_join_spreading_nulls(t, c, "company_id", "_company_id", spread)
+    joined = left_join_spreading_nulls(with_company, k, "customer_id", "_customer_id", spread)
     out = joined.select(
         "created_at", "name", "first_name", "description",
         cents_to_units("amount").alias("amount"),

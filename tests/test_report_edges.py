@@ -157,3 +157,26 @@ def test_jdbc_split_options():
     assert opts["preferTimestampNTZ"] == "true"
     with pytest.raises(ValueError):
         jdbc_options("jdbc:x", "t", partition_column="id")
+
+
+def test_null_keys_spread_over_join_partitions(spark):
+    from forecourt.operators.joins import left_join_spreading_nulls
+
+    left = spark.range(4000).select(F.col("id"),
+                                    F.when(F.col("id") % 3 == 0, F.col("id") % 7).alias("k"))
+    right = spark.createDataFrame([(i, f"name {i}") for i in range(5)], "rk bigint, name string")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    old_coalesce = spark.conf.get("spark.sql.adaptive.coalescePartitions.enabled")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    # Keep the shuffle's partitions as they are, to see where rows land.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = left_join_spreading_nulls(left, right, "k", "rk", ["id"])
+        plain = left.join(right, left["k"] == right["rk"], "left")
+        assert sorted(map(tuple, got.collect())) == sorted(map(tuple, plain.collect()))
+        parts = (got.filter(F.col("k").isNull()).select(F.spark_partition_id().alias("p"))
+                 .distinct().count())
+        assert parts > 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old_coalesce)
