@@ -93,10 +93,11 @@ def test_rule_score_ignores_nulls(spark):
 
 
 def test_encoding_is_code_point_order_and_null_is_minus_one(spark):
-    df = spark.createDataFrame([("b",), ("B",), (" a",), (None,), ("b",)], "merchant_category string")
+    df = spark.createDataFrame([("b",), ("B",), (" a",), (None,), ("b",), ("n3",), ("~3",)],
+                               "merchant_category string")
     got = sorted((r[0], r[1]) for r in features.encode_category(df).collect()
                  if r[0] is not None)
-    assert got == [(" a", 0), ("B", 1), ("b", 2), ("b", 2)]
+    assert got == [(" a", 0), ("B", 1), ("b", 2), ("b", 2), ("n3", 3), ("~3", 4)]
     assert features.encode_category(df).filter(F.col("merchant_category").isNull()) \
         .collect()[0]["merchant_category_encoded"] == -1
 
