@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forecourt.operators.joins import left_join_spreading_nulls
+from forecourt.operators.joins import broadcast_checked, left_join_spreading_nulls
 
 FEATURES = (
     "transaction_amount",
@@ -172,7 +172,7 @@ def stratified_split(assembled: DataFrame, label: str = LABEL, id_col: str = ID,
                       & (F.col("_cum") >= F.col("_quota")))
               .select(label, F.col("_b").alias("_cut_b"),
                       (F.col("_quota") - (F.col("_cum") - F.col("_n"))).alias("_need")))
-    tagged = keyed.join(cut, label, "left")
+    tagged = keyed.join(broadcast_checked(cut), label, "left")
     in_cut = F.col("_b") == F.col("_cut_b")
     plain = tagged.filter(~in_cut | F.col("_cut_b").isNull()).withColumn(
         "split", F.when(F.col("_cut_b").isNotNull() & (F.col("_b") < F.col("_cut_b")), "test")

@@ -31,3 +31,22 @@ def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str,
                            F.concat(F.lit("v"), F.col(right_key).cast(T.StringType())))
     return (lhs.join(rhs, lhs["_join_key"] == rhs["_join_key_r"], "left")
                .drop("_join_key", "_join_key_r"))
+
+
+def broadcast_checked(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
+    """Materialise a small side, check its size, and broadcast it only within ``max_rows``.
+
+    Used for per-class or per-block tables that are joined back to raw rows
+    on a key with few values: a shuffled join on such a key would put each
+    class in one task, so the side is broadcast once its row count is
+    known to be small.  It is checkpointed to the shared folder first, so
+    the count and the join read the same rows and the large input is read
+    only once for it.  Beyond ``max_rows`` the join stays a shuffled join.
+    """
+    from forecourt.session import shared_root
+
+    shared_root(df.sparkSession)
+    checkpointed = df.checkpoint()
+    # Fresh column ids, so the side joins cleanly back to the plan it came from.
+    materialised = checkpointed.select(*[F.col(f"`{c}`").alias(c) for c in checkpointed.columns])
+    return F.broadcast(materialised) if materialised.count() <= max_rows else materialised

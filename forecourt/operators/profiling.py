@@ -1,8 +1,8 @@
 """Profiles of the fraud table: the aggregates behind the study's tables and plots.
 
 Each profile is one or two aggregations.  Per-class statistics are small
-(one row per class) and are joined back to the rows; Spark broadcasts them
-once their measured size is known.  Distributions are pre-aggregated to
+(one row per class); they are materialised, their row count checked, and
+only then broadcast back to the rows, so no class lands in one task.  Distributions are pre-aggregated to
 ``(class, value, count)`` before any ordered statistic, so a hot class costs
 one row per distinct value, not one per transaction.
 """
@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forecourt.operators.joins import broadcast_checked
+
 PROFILE_FEATURES = (
     "transaction_amount",
     "account_age_days",
@@ -74,6 +76,7 @@ def histogram_by_class(df: DataFrame, value: str = "transaction_amount",
         F.when(same, F.col("_lo0") - 0.5).otherwise(F.col("_lo0")).alias("_lo"),
         F.when(same, F.col("_hi0") + 0.5).otherwise(F.col("_hi0")).alias("_hi"),
     ).withColumn("_w", (F.col("_hi") - F.col("_lo")) / F.lit(bins))
+    stats = broadcast_checked(stats)
     binned = vals.join(stats, label).select(
         label,
         F.least(F.lit(bins - 1),
@@ -112,7 +115,7 @@ def box_stats_by_class(df: DataFrame, value: str = "account_age_days",
     quart = quart.withColumn("iqr", F.col("q3") - F.col("q1"))
     lo_fence = F.col("q1") - F.lit(1.5) * F.col("iqr")
     hi_fence = F.col("q3") + F.lit(1.5) * F.col("iqr")
-    joined = freq.join(quart, label)
+    joined = freq.join(broadcast_checked(quart), label)
     v = F.col("_v").cast(T.DoubleType())
     whiskers = joined.groupBy(label).agg(
         F.min(F.when(v >= lo_fence, v)).alias("lower_whisker"),

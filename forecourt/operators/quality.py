@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forecourt.functions import cents_to_units
+from forecourt.operators.joins import broadcast_checked
 
 # Columns that make two card rows the same sale.
 POSTING_KEY = ("service_station_id", "pan", "product", "amount", "litres")
@@ -89,7 +90,7 @@ def late_arrivals(card_transaction: DataFrame, block_size: int = 100_000) -> Dat
     carry = blocks.select("_block", F.max("_block_max").over(bw).alias("_before"))
     iw = Window.partitionBy("_block").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     inside = rows.withColumn("_seen", F.max("sale_day").over(iw))
-    seen = inside.join(carry, "_block", "left").withColumn(
+    seen = inside.join(broadcast_checked(carry), "_block", "left").withColumn(
         "_latest_before", F.greatest("_seen", "_before"))
     days = F.datediff("_latest_before", "sale_day")
     late = F.coalesce(days >= 1, F.lit(False))
