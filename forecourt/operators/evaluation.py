@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forecourt.operators.joins import broadcast_checked
+
 
 def accuracy(scored: DataFrame, label: str = "is_fraud",
              prediction: str = "prediction") -> DataFrame:
@@ -26,12 +28,15 @@ def confusion_matrix(scored: DataFrame, label: str = "is_fraud",
                      prediction: str = "prediction") -> DataFrame:
     """Counts per (actual, predicted) class pair, zero cells included.
 
-    The class list is gathered into one array and exploded twice to form
-    the grid, then the observed counts are joined onto it.
+    The observed counts (one row per class pair) are materialised once; the
+    class list is gathered into one array and exploded twice to form the
+    grid, and the counts are joined onto it.
     """
-    counts = (scored.groupBy(F.col(label).cast(T.IntegerType()).alias("actual"),
-                             F.col(prediction).cast(T.IntegerType()).alias("predicted"))
-                    .agg(F.count(F.lit(1)).alias("_n")))
+    # One row per observed pair: materialised once, read by the grid and the join.
+    counts = broadcast_checked(
+        scored.groupBy(F.col(label).cast(T.IntegerType()).alias("actual"),
+                       F.col(prediction).cast(T.IntegerType()).alias("predicted"))
+              .agg(F.count(F.lit(1)).alias("_n")))
     classes = (counts.select(F.explode(F.array("actual", "predicted")).alias("c"))
                      .agg(F.array_sort(F.collect_set("c")).alias("cs")))
     grid = (classes.select(F.explode("cs").alias("actual"), "cs")

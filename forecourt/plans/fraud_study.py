@@ -68,13 +68,14 @@ def fit_study(fraud_txn: DataFrame, test_size: float = 0.2, seed: int = 42, tree
     shared_root(spark)
     codes = features.category_codes(fraud_txn).checkpoint()
     assembled = features.assemble_features(features.encode_category(fraud_txn, codes=codes))
-    split_rows = features.stratified_split(assembled, test_size=test_size, seed=seed).checkpoint()
+    # Spread over all cores by id once: fits, predictions and scoring all read these rows.
+    split_rows = models.training_layout(
+        features.stratified_split(assembled, test_size=test_size, seed=seed)).checkpoint()
     sizes = {r["split"]: int(r["count"]) for r in split_rows.groupBy("split").count().collect()}
     overall = fraud_txn.agg(F.count(F.lit(1)).alias("n"),
                             F.avg(features.LABEL).alias("rate")).collect()[0]
-    # Both fits read the training rows; keep them once, spread over all cores.
-    train = models.training_layout(split_rows.filter(F.col("split") == "train")).persist(
-        StorageLevel.MEMORY_AND_DISK)
+    # Both fits read the training rows; keep them once.
+    train = split_rows.filter(F.col("split") == "train").persist(StorageLevel.MEMORY_AND_DISK)
     test = split_rows.filter(F.col("split") == "test")
     try:
         stats = features.scale_stats(train, len(features.FEATURES))
@@ -189,7 +190,8 @@ def run_fraud_study(spark: SparkSession, fraud_txn: DataFrame, out_base: str,
     }
     for name, df in profiles.items():
         df.write.mode("errorifexists").parquet(f"{folder}/profiles/{name}")
-    scored = models.predict(study.best, study.rows("test"))
+    # Scored once: the report and the confusion matrix both read these rows.
+    scored = models.predict(study.best, study.rows("test")).checkpoint()
     report = evaluation.classification_report(scored)
     cm = evaluation.confusion_matrix(scored)
     report.write.mode("errorifexists").parquet(f"{folder}/classification_report")
