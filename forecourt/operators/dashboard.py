@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forecourt.functions import exact_resum
+from forecourt.functions import at_midnight, exact_resum
 from forecourt.operators import reports
 
 CHANNEL_LABELS = ("Coupon", "Card", "Cash", "Swipe")
@@ -33,15 +33,33 @@ AMOUNT_SCALE = 2
 Channels = Mapping[str, DataFrame]
 
 
+def _sold_in(df: DataFrame, col: str, start: dt.date | None, end: dt.date | None) -> DataFrame:
+    ts = F.col(col)
+    if start is not None:
+        df = df.filter(ts >= at_midnight(start))
+    if end is not None:
+        df = df.filter(ts < at_midnight(end + dt.timedelta(days=1)))
+    return df
+
+
 def sales_channels(coupon_transaction: DataFrame, card_transaction: DataFrame,
                    cash_sale: DataFrame, swipe_transaction: DataFrame,
-                   as_of: dt.date) -> dict[str, DataFrame]:
-    """The four channel reports for ``as_of``, keyed by channel label."""
+                   as_of: dt.date, start: dt.date | None = None,
+                   end: dt.date | None = None) -> dict[str, DataFrame]:
+    """The four channel reports for ``as_of``, keyed by channel label.
+
+    With ``start``/``end`` only sales dated in that range are read: the
+    same rows the dashboard keeps after its date filter, but bounded on the
+    raw timestamps, so the Parquet scans skip what lies outside the range.
+    """
     return {
-        "Coupon": reports.coupon_sales(coupon_transaction, as_of),
-        "Card": reports.card_sales(card_transaction, as_of),
-        "Cash": reports.cash_sales(cash_sale, as_of, ordered=False),
-        "Swipe": reports.swipe_sales(swipe_transaction, as_of, ordered=False),
+        "Coupon": reports.coupon_sales(_sold_in(coupon_transaction, "created_at", start, end),
+                                       as_of),
+        "Card": reports.card_sales(_sold_in(card_transaction, "created_at", start, end), as_of),
+        "Cash": reports.cash_sales(_sold_in(cash_sale, "transacted_at", start, end), as_of,
+                                   ordered=False),
+        "Swipe": reports.swipe_sales(_sold_in(swipe_transaction, "created_at", start, end),
+                                     as_of, ordered=False),
     }
 
 

@@ -107,11 +107,16 @@ def company_fuel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- dashboard -------------------------------------------------------------
 
-def _channels(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+def _channels(spark: SparkSession, data_dir: str, start: dt.date | None = None,
+              end: dt.date | None = None) -> dict[str, DataFrame]:
     t = _t(spark, data_dir, "coupon_transaction", "card_transaction", "cash_sale",
            "swipe_transaction")
     return dashboard.sales_channels(t["coupon_transaction"], t["card_transaction"],
-                                    t["cash_sale"], t["swipe_transaction"], AS_OF)
+                                    t["cash_sale"], t["swipe_transaction"], AS_OF, start, end)
+
+
+def _ranged_channels(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    return _channels(spark, data_dir, RANGE_START, RANGE_END)
 
 
 def sales_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,12 +126,12 @@ def sales_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Headline litres per channel, total litres and revenue in the range."""
-    return dashboard.sales_kpis(_channels(spark, data_dir), RANGE_START, RANGE_END)
+    return dashboard.sales_kpis(_ranged_channels(spark, data_dir), RANGE_START, RANGE_END)
 
 
 def combined_channels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four channels in range, stacked and tagged."""
-    return dashboard.combine_channels(_channels(spark, data_dir), RANGE_START, RANGE_END)
+    return dashboard.combine_channels(_ranged_channels(spark, data_dir), RANGE_START, RANGE_END)
 
 
 def daily_litres_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +146,7 @@ def litres_by_channel(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sales_detail(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four channels in range, stacked without a tag."""
-    return dashboard.sales_detail(_channels(spark, data_dir), RANGE_START, RANGE_END)
+    return dashboard.sales_detail(_ranged_channels(spark, data_dir), RANGE_START, RANGE_END)
 
 
 def daily_litres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -159,9 +164,9 @@ def _fuel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def fuel_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The conformed sales table, written (replacing the last one) and read back."""
+    """The conformed sales table, written by year (replacing the last one) and read back."""
     base = shared_path(spark, "fuel_sales", data_tag(data_dir))
-    return write_published_table(spark, _fuel_sales(spark, data_dir), base)
+    return write_published_table(spark, _fuel_sales(spark, data_dir), base, partition_by=("year",))
 
 
 def fuel_sales_yoy(spark: SparkSession, data_dir: str) -> DataFrame:

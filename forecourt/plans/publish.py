@@ -77,5 +77,6 @@ def write_published_table(spark: SparkSession, df: DataFrame, base: str,
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(folder)
-    publish(spark, base, run_id, {"format": "parquet"})
-    return spark.read.parquet(folder)
+    publish(spark, base, run_id, {"format": "parquet", "partition_by": list(partition_by)})
+    # Read back with the written schema and column order (partition columns included).
+    return spark.read.schema(df.schema).parquet(folder).select(*[f"`{c}`" for c in df.columns])
