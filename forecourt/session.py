@@ -17,9 +17,16 @@ from pyspark.sql import SparkSession
 # Settings that suit these jobs at scale: adaptive execution coalesces small
 # shuffles, splits skewed join partitions and turns joins whose measured side
 # is small into broadcasts; state of streaming aggregations goes to RocksDB.
+# Scans split files into pieces of at most 256 MiB, and shuffles start wide
+# (an upper bound for the largest report) and are coalesced to about 256 MiB
+# per task, so a partition fits comfortably in an executor's memory whatever
+# the input size.  Raise the initial count for inputs far beyond 100 TB.
 RECOMMENDED_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.initialPartitionNum": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.filterPushdown": "true",
