@@ -3,6 +3,7 @@
     python -m forecourt list
     python -m forecourt run coupon_sales --data /data/fuel --out /data/out/coupon_sales
     python -m forecourt run sales_kpis --data /data/fuel --show 20
+    python -m forecourt run card_sales --data /data/fuel --as-of 2026-06-30 --show 5
 
 ``--data`` holds the tables as ``<name>.parquet``.  ``--out`` writes the
 result as Parquet (``--format csv`` for report CSV).  Spark settings come from
@@ -12,6 +13,7 @@ result as Parquet (``--format csv`` for report CSV).  Spark settings come from
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 import sys
 
@@ -27,6 +29,20 @@ def job_names() -> list[str]:
                   and list(inspect.signature(fn).parameters) == ["spark", "data_dir"])
 
 
+def set_dates(as_of: str | None, start: str | None, end: str | None) -> None:
+    """Set the report date and dashboard range the jobs read when they run."""
+    if as_of:
+        jobs.AS_OF = dt.date.fromisoformat(as_of)
+        if not end:
+            jobs.RANGE_END = jobs.AS_OF
+    if start:
+        jobs.RANGE_START = dt.date.fromisoformat(start)
+    if end:
+        jobs.RANGE_END = dt.date.fromisoformat(end)
+    if jobs.RANGE_START > jobs.RANGE_END:
+        raise SystemExit("the range starts after it ends")
+
+
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="forecourt")
     sub = parser.add_subparsers(dest="command", required=True)
@@ -38,12 +54,16 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--conf", action="append", default=[], help="Spark setting key=value")
+    run.add_argument("--as-of", help="report date, yyyy-mm-dd (default: the jobs' AS_OF)")
+    run.add_argument("--start", help="dashboard range start, yyyy-mm-dd")
+    run.add_argument("--end", help="dashboard range end, yyyy-mm-dd")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in job_names():
             doc = (getattr(jobs, name).__doc__ or "").strip().splitlines()
             print(f"{name:36s} {doc[0] if doc else ''}")
         return 0
+    set_dates(args.as_of, args.start, args.end)
     conf = dict(item.split("=", 1) for item in args.conf)
     spark = build_session(f"forecourt-{args.job}", conf=conf)
     df = getattr(jobs, args.job)(spark, args.data)

@@ -34,7 +34,8 @@ from forecourt.streaming import reports as stream_reports
 from forecourt.streaming import scoring as stream_scoring
 from forecourt.sources.tables import load_tables, read_table
 
-# Report date and dashboard range of the registered query entries.
+# Report date and dashboard range of the registered query entries.  The jobs
+# read them when they run, so a caller (such as the command line) may set them.
 AS_OF = dt.date(2026, 3, 31)
 RANGE_START = dt.date(2025, 10, 1)
 RANGE_END = AS_OF
