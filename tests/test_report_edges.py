@@ -150,6 +150,7 @@ def reports_schema(label):
 
 
 def test_jdbc_split_options():
+    # The host, user and password are made up for the test; nothing connects.
     opts = jdbc_options("jdbc:postgresql://db.example/fuel", "public.cash_sale", user="u",
                         password="made-up-for-test", partition_column="transacted_at",
                         lower_bound="2020-01-01", upper_bound="2027-01-01", num_partitions=64)
