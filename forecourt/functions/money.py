@@ -10,6 +10,8 @@ of partitioning.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -52,4 +54,6 @@ def rounded_ratio(num: Column, den: Column, den_scale: int = 0, places: int = 2)
     # x - (x mod y) is a multiple of y, so this decimal division is exact.
     q = ((x - F.pmod(x, y)) / y).cast(_WIDE)
     signed = F.when((n < 0) != (d < 0), -q).otherwise(q)
-    return F.when(d != 0, signed.cast(T.DoubleType()) / F.lit(10**places))
+    # Hundredths to a decimal of ``places`` places, then one rounding to double.
+    unit = F.lit(Decimal(1).scaleb(-places))
+    return F.when(d != 0, (signed * unit).cast(T.DecimalType(38, places)).cast(T.DoubleType()))

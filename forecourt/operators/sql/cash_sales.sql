@@ -16,6 +16,6 @@ SELECT sale_date, site_id, site_name, product,
        CAST(l AS DOUBLE) AS total_litres,
        a / 100 AS total_amount,
        CASE WHEN d = 0 THEN NULL
-            ELSE sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) / 100
+            ELSE CAST(CAST(sign(n) * sign(d) * ((2 * abs(n) + abs(d)) // (2 * abs(d))) AS DECIMAL(38, 0)) * 0.01 AS DOUBLE)
        END AS avg_price
 FROM q
