@@ -5,9 +5,9 @@ late rows included.  These views show how many there are, so a team can
 assess the reports and choose a streaming lateness bound.
 
 Both avoid one-task windows over raw rows.  Double postings are looked for
-within (sale key, hour) partitions, with the last row of the previous hour
-joined in, so a sale key holding a large share of the rows is still split by
-hour.  Arrival lateness uses a running maximum computed per block of ids,
+within (sale key, hour) partitions, with the rows of the previous hour's last
+minutes copied in, so a sale key holding a large share of the rows is still
+split by hour, in one shuffle.  Arrival lateness uses a running maximum computed per block of ids,
 with the maxima of earlier blocks carried in from a small per-block table.
 """
 
@@ -37,33 +37,31 @@ def suspected_double_postings(card_transaction: DataFrame, gap_seconds: int = 12
     Rows of a key are ordered by ``created_at`` then ``id``; a row is a
     suspected double posting when the row before it is at most
     ``gap_seconds`` earlier.  NULLs in the key match each other.
+
+    Rows are windowed per (key, hour).  A row in the last ``gap_seconds`` of
+    its hour is also copied into the next hour's partition, marked as a
+    copy: it is the only kind of row that can be a close predecessor across
+    the hour boundary, so one window pass finds every predecessor while
+    copying only that small share of the rows.
     """
-    if gap_seconds >= 3600:
-        raise ValueError("gap_seconds must be under an hour")
+    if not 0 < gap_seconds < 3600:
+        raise ValueError("gap_seconds must be between 0 and an hour")
     ts = F.col("created_at")
     rows = (card_transaction.filter(ts.isNotNull() & F.col("id").isNotNull())
             .select("id", "created_at", *key)
-            .withColumn("_hour", F.timestamp_diff("HOUR", _epoch(), ts)))
+            .withColumn("_hour", F.timestamp_diff("HOUR", _epoch(), ts))
+            .withColumn("_copy", F.lit(False)))
+    hour_end = F.timestamp_add("HOUR", F.col("_hour") + 1, _epoch())
+    copies = (rows.filter(F.timestamp_diff("MICROSECOND", ts, hour_end) <= gap_seconds * 10**6)
+                  .withColumn("_hour", F.col("_hour") + 1)
+                  .withColumn("_copy", F.lit(True)))
     w = Window.partitionBy(*key, "_hour").orderBy("created_at", "id")
-    with_prev = (rows.withColumn("_prev_ts", F.lag("created_at").over(w))
+    both = rows.unionByName(copies)
+    with_prev = (both.withColumn("_prev_ts", F.lag("created_at").over(w))
                      .withColumn("_prev_id", F.lag("id").over(w)))
-    last = (rows.groupBy(*key, "_hour")
-                .agg(F.max(F.struct("created_at", "id")).alias("_last"))
-                .select(*[F.col(c).alias(f"_k_{c}") for c in key],
-                        (F.col("_hour") + 1).alias("_k_hour"),
-                        F.col("_last.created_at").alias("_carry_ts"),
-                        F.col("_last.id").alias("_carry_id")))
-    firsts = with_prev.filter(F.col("_prev_ts").isNull())
-    cond = firsts["_hour"] == last["_k_hour"]
-    for c in key:
-        cond = cond & firsts[c].eqNullSafe(last[f"_k_{c}"])
-    carried = (firsts.join(last, cond, "left")
-                     .withColumn("_prev_ts", F.col("_carry_ts"))
-                     .withColumn("_prev_id", F.col("_carry_id"))
-                     .select(*with_prev.columns))
-    both = with_prev.filter(F.col("_prev_ts").isNotNull()).unionByName(carried)
     gap = F.timestamp_diff("MICROSECOND", F.col("_prev_ts"), ts) / F.lit(1e6)
-    flagged = both.filter(F.col("_prev_ts").isNotNull() & (gap <= gap_seconds))
+    flagged = with_prev.filter(~F.col("_copy") & F.col("_prev_ts").isNotNull()
+                               & (gap <= gap_seconds))
     return flagged.select(
         "id", "created_at", *[c for c in key if c not in ("amount", "litres")],
         cents_to_units("amount").alias("amount"),
