@@ -14,7 +14,7 @@ import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -95,7 +95,7 @@ def run_extract(spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.dat
                 out_base: str, parallelism: int = 4, stop_after: int | None = None) -> DataFrame:
     """Build, write and publish all eleven reports; returns ``(report, rows)``.
 
-    Row counts are read back from the written files.  ``stop_after`` stops
+    Row counts are observed while each report is written.  ``stop_after`` stops
     the run, as a crash would, after that many reports are written and
     before anything is published.
     """
@@ -104,9 +104,11 @@ def run_extract(spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.dat
     run_id, folder = start_run(out_base)
 
     def write(stem: str) -> tuple[str, int]:
-        path = report_path(folder, stem)
-        write_report_csv(built[stem], path)
-        return stem, read_report_csv(spark, path, stem).count()
+        # Rows are counted as the writer consumes them, without a second read.
+        seen = Observation(f"rows_{stem}")
+        write_report_csv(built[stem].observe(seen, F.count(F.lit(1)).alias("rows")),
+                         report_path(folder, stem))
+        return stem, int(seen.get["rows"])
 
     stems = list(REPORT_STEMS)
     if stop_after is not None:
