@@ -164,25 +164,44 @@ def _as_written(df: DataFrame) -> DataFrame:
     return df.select(*cols)
 
 
+def compare_multisets(written: DataFrame, read: DataFrame) -> tuple[int, int, bool]:
+    """Rows of each side and whether they are equal as multisets, in one job.
+
+    Both sides are tagged, stacked and grouped by every column (NULLs group
+    together); a group whose two counts differ is a mismatch.
+    """
+    cols = [f"`{c}`" for c in written.columns]
+    one, zero = F.lit(1).cast(T.LongType()), F.lit(0).cast(T.LongType())
+    stacked = (written.select(*cols, one.alias("_w"), zero.alias("_r"))
+               .unionByName(read.select(*cols, zero.alias("_w"), one.alias("_r"))))
+    groups = stacked.groupBy(*cols).agg(F.sum("_w").alias("_w"), F.sum("_r").alias("_r"))
+    row = groups.agg(
+        F.coalesce(F.sum("_w"), zero).alias("w"),
+        F.coalesce(F.sum("_r"), zero).alias("r"),
+        F.coalesce(F.sum(F.when(F.col("_w") != F.col("_r"), 1).otherwise(0)), zero).alias("bad"),
+    ).collect()[0]
+    return int(row["w"]), int(row["r"]), row["bad"] == 0
+
+
 def csv_round_trip(spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.date | str | None,
-                   out_base: str) -> DataFrame:
+                   out_base: str, parallelism: int = 4) -> DataFrame:
     """Write the reports as CSV, read them back typed, and compare as multisets.
 
     One row per report: rows written, rows read, and whether the rows read
     equal the rows written (as the file holds them) with repeats counted.
     """
     as_of = as_date(as_of)
-    run_extract(spark, tables, as_of, out_base)
+    run_extract(spark, tables, as_of, out_base, parallelism=parallelism)
     paths = published_reports(spark, out_base)
     built = build_reports(tables, as_of)
-    rows = []
-    for stem in REPORT_STEMS:
+
+    def check(stem: str) -> tuple[str, int, int, bool]:
         written = _as_written(built[stem])
         read = _as_written(read_report_csv(spark, paths[stem], stem))
-        n_written, n_read = written.count(), read.count()
-        same = (n_written == n_read and written.exceptAll(read).isEmpty()
-                and read.exceptAll(written).isEmpty())
-        rows.append((stem, n_written, n_read, bool(same)))
+        return (stem, *compare_multisets(written, read))
+
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        rows = list(pool.map(check, REPORT_STEMS))
     schema = T.StructType([T.StructField("report", T.StringType()),
                            T.StructField("rows_written", T.LongType()),
                            T.StructField("rows_read", T.LongType()),

@@ -74,3 +74,11 @@ def test_timestamps_written_as_whole_seconds(spark, scratch):
     text = "".join(open(os.path.join(path, f)).read() for f in os.listdir(path)
                    if f.endswith(".csv"))
     assert "2025-01-02 03:04:05\n" in text and "678" not in text
+
+
+def test_multiset_comparison_counts_repeats_and_nulls(spark):
+    a = spark.createDataFrame([(1, None), (1, None), (2, "x")], "k int, v string")
+    b = spark.createDataFrame([(1, None), (2, "x"), (1, None)], "k int, v string")
+    c = spark.createDataFrame([(1, None), (2, "x"), (2, "x")], "k int, v string")
+    assert extract.compare_multisets(a, b) == (3, 3, True)
+    assert extract.compare_multisets(a, c) == (3, 3, False)
