@@ -21,3 +21,14 @@ def test_report_matches_reference(spark, request, data, name):
     data_dir = request.getfixturevalue(data)
     df = getattr(jobs, name)(spark, data_dir)
     assert_same(df, duck(data_dir), reference_sql(name, jobs.AS_OF))
+
+
+@pytest.mark.parametrize("name", ["coupon_sales", "lubricants_card", "expired_coupons"])
+def test_reports_do_not_depend_on_session_time_zone(spark, sf001, name):
+    old = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        df = getattr(jobs, name)(spark, sf001)
+        assert_same(df, duck(sf001), reference_sql(name, jobs.AS_OF))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
