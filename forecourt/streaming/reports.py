@@ -67,9 +67,9 @@ def read_feed(spark: SparkSession, data_dir: str, table: str,
 def _changelog_sink(out_dir: str) -> Callable[[DataFrame, int], None]:
     def write(batch: DataFrame, epoch_id: int) -> None:
         target = f"{out_dir}/{EPOCH}={epoch_id}"
-        spark = batch.sparkSession
-        fs, done = _hadoop_fs(spark, f"{target}/_SUCCESS")
-        if fs.exists(done):
+        # A replayed epoch that was written in full is skipped; a partial
+        # attempt of this same epoch is replaced.
+        if _exists(batch.sparkSession, f"{target}/_SUCCESS"):
             return
         batch.write.mode("overwrite").parquet(target)
     return write
@@ -85,23 +85,25 @@ def run_update_stream(aggregated: DataFrame, out_dir: str, checkpoint_dir: str)
     query.awaitTermination()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    fs, hpath = _hadoop_fs(spark, path)
+    return bool(fs.exists(hpath))
+
+
+def _children(spark: SparkSession, path: str) -> list[str]:
+    fs, hpath = _hadoop_fs(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return [st.getPath().getName() for st in fs.listStatus(hpath)]
+
+
 def _epochs_and_snapshot(spark: SparkSession, out_dir: str) -> tuple[list[int], int | None]:
     """Epochs with written output, and the newest complete snapshot's epoch."""
-    fs, hpath = _hadoop_fs(spark, out_dir)
-    epochs = []
-    for st in fs.listStatus(hpath):
-        name = st.getPath().getName()
-        if name.startswith(f"{EPOCH}="):
-            epochs.append(int(name.split("=", 1)[1]))
-    snap = None
-    fs2, spath = _hadoop_fs(spark, f"{out_dir}/{SNAPSHOTS}")
-    if fs2.exists(spath):
-        for st in fs2.listStatus(spath):
-            name = st.getPath().getName()
-            if name.isdigit() and fs2.exists(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(
-                    f"{out_dir}/{SNAPSHOTS}/{name}/_SUCCESS")):
-                snap = max(snap or -1, int(name))
-    return sorted(epochs), snap
+    epochs = sorted(int(name.split("=", 1)[1]) for name in _children(spark, out_dir)
+                    if name.startswith(f"{EPOCH}="))
+    snaps = [int(name) for name in _children(spark, f"{out_dir}/{SNAPSHOTS}")
+             if name.isdigit() and _exists(spark, f"{out_dir}/{SNAPSHOTS}/{name}/_SUCCESS")]
+    return epochs, max(snaps) if snaps else None
 
 
 def current_report(spark: SparkSession, out_dir: str, keys: Sequence[str],
@@ -111,8 +113,7 @@ def current_report(spark: SparkSession, out_dir: str, keys: Sequence[str],
     Reads the newest complete snapshot, if any, and only the epochs written
     after it; the epoch filter prunes older epoch folders from the scan.
     """
-    fs, hpath = _hadoop_fs(spark, out_dir)
-    if not fs.exists(hpath):
+    if not _exists(spark, out_dir):
         return spark.createDataFrame([], schema)
     epochs, snap = _epochs_and_snapshot(spark, out_dir)
     cols = schema.fieldNames()
@@ -140,8 +141,7 @@ def compact(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: T.St
     Returns the epoch of the snapshot written, or None.  Nothing is removed:
     readers simply start from the newest snapshot.
     """
-    fs, hpath = _hadoop_fs(spark, out_dir)
-    if not fs.exists(hpath):
+    if not _exists(spark, out_dir):
         return None
     epochs, snap = _epochs_and_snapshot(spark, out_dir)
     newer = [e for e in epochs if snap is None or e > snap]
