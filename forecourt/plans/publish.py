@@ -17,12 +17,7 @@ import time
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.session import new_run_id
-
-
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+from forecourt.sources import files
 
 
 def start_run(base: str) -> tuple[str, str]:
@@ -35,32 +30,18 @@ def publish(spark: SparkSession, base: str, run_id: str, manifest: dict) -> str:
     """Publish run ``run_id`` of ``base`` with a manifest; returns the marker path."""
     stamp = f"{int(time.time() * 1000):015d}"
     marker = f"{base}/_published/{stamp}-{run_id}"
-    fs, hpath = _fs(spark, marker)
     body = json.dumps({"run_id": run_id, **manifest}, sort_keys=True).encode()
-    out = fs.create(hpath, False)
-    out.write(bytearray(body))
-    out.close()
+    files.create_new(spark, marker, body)
     return marker
 
 
 def latest(spark: SparkSession, base: str) -> dict | None:
     """Manifest of the newest published run of ``base``, or None."""
-    fs, hpath = _fs(spark, f"{base}/_published")
-    if not fs.exists(hpath):
-        return None
-    names = sorted(s.getPath().getName() for s in fs.listStatus(hpath)
-                   if not s.getPath().getName().startswith("."))
+    names = sorted(n for n in files.children(spark, f"{base}/_published")
+                   if not n.startswith("."))
     if not names:
         return None
-    fs2, marker = _fs(spark, f"{base}/_published/{names[-1]}")
-    stream = fs2.open(marker)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8"))
-        text = "".join(iter(reader.readLine, None))
-    finally:
-        stream.close()
-    manifest = json.loads(text)
+    manifest = json.loads(files.read_text(spark, f"{base}/_published/{names[-1]}"))
     manifest["folder"] = f"{base}/runs/{manifest['run_id']}"
     return manifest
 

@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from forecourt.operators import reports
 from forecourt.schemas import ALL_SCHEMAS
+from forecourt.sources import files
 
 EPOCH = "epoch"
 SNAPSHOTS = "_snapshots"
@@ -41,12 +42,6 @@ SWIPE_SALES_KEYS = ("sale_date", "site_id", "product")
 HOURLY_KEYS = ("hour_start", "service_station_id")
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
-
-
 def read_feed(spark: SparkSession, data_dir: str, table: str,
               max_files_per_trigger: int | None = None) -> DataFrame:
     """A streaming read of ``<data_dir>/<table>.parquet`` with its declared schema.
@@ -58,8 +53,7 @@ def read_feed(spark: SparkSession, data_dir: str, table: str,
     reader = spark.readStream.format("parquet").schema(ALL_SCHEMAS[table])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    fs, hpath = _hadoop_fs(spark, path)
-    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+    if files.is_dir(spark, path):
         return reader.load(path)
     return reader.option("pathGlobFilter", f"{table}.parquet").load(data_dir)
 
@@ -69,7 +63,7 @@ def _changelog_sink(out_dir: str) -> Callable[[DataFrame, int], None]:
         target = f"{out_dir}/{EPOCH}={epoch_id}"
         # A replayed epoch that was written in full is skipped; a partial
         # attempt of this same epoch is replaced.
-        if _exists(batch.sparkSession, f"{target}/_SUCCESS"):
+        if files.exists(batch.sparkSession, f"{target}/_SUCCESS"):
             return
         batch.write.mode("overwrite").parquet(target)
     return write
@@ -85,24 +79,12 @@ def run_update_stream(aggregated: DataFrame, out_dir: str, checkpoint_dir: str)
     query.awaitTermination()
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _hadoop_fs(spark, path)
-    return bool(fs.exists(hpath))
-
-
-def _children(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath = _hadoop_fs(spark, path)
-    if not fs.exists(hpath):
-        return []
-    return [st.getPath().getName() for st in fs.listStatus(hpath)]
-
-
 def _epochs_and_snapshot(spark: SparkSession, out_dir: str) -> tuple[list[int], int | None]:
     """Epochs with written output, and the newest complete snapshot's epoch."""
-    epochs = sorted(int(name.split("=", 1)[1]) for name in _children(spark, out_dir)
+    epochs = sorted(int(name.split("=", 1)[1]) for name in files.children(spark, out_dir)
                     if name.startswith(f"{EPOCH}="))
-    snaps = [int(name) for name in _children(spark, f"{out_dir}/{SNAPSHOTS}")
-             if name.isdigit() and _exists(spark, f"{out_dir}/{SNAPSHOTS}/{name}/_SUCCESS")]
+    snaps = [int(name) for name in files.children(spark, f"{out_dir}/{SNAPSHOTS}")
+             if name.isdigit() and files.exists(spark, f"{out_dir}/{SNAPSHOTS}/{name}/_SUCCESS")]
     return epochs, max(snaps) if snaps else None
 
 
@@ -113,7 +95,7 @@ def current_report(spark: SparkSession, out_dir: str, keys: Sequence[str],
     Reads the newest complete snapshot, if any, and only the epochs written
     after it; the epoch filter prunes older epoch folders from the scan.
     """
-    if not _exists(spark, out_dir):
+    if not files.exists(spark, out_dir):
         return spark.createDataFrame([], schema)
     epochs, snap = _epochs_and_snapshot(spark, out_dir)
     cols = schema.fieldNames()
@@ -141,7 +123,7 @@ def compact(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: T.St
     Returns the epoch of the snapshot written, or None.  Nothing is removed:
     readers simply start from the newest snapshot.
     """
-    if not _exists(spark, out_dir):
+    if not files.exists(spark, out_dir):
         return None
     epochs, snap = _epochs_and_snapshot(spark, out_dir)
     newer = [e for e in epochs if snap is None or e > snap]
