@@ -52,18 +52,27 @@ def monthly_channel_litres(fuel_sales: DataFrame) -> DataFrame:
                  F.count(F.lit(1)).alias("report_rows")))
 
 
-def top_stations_by_litres(fuel_sales: DataFrame, top: int = 10) -> DataFrame:
+def top_stations_by_litres(fuel_sales: DataFrame, top: int = 10, buckets: int = 64) -> DataFrame:
     """The ``top`` stations by litres in each channel, ties at the cut kept.
 
     ``rank`` is one plus the number of stations of the channel with strictly
-    more litres.  The ranking window runs over per-station totals, one row
-    per channel and station, never over raw sales rows.
+    more litres.  Stations are first ranked within hash buckets of the
+    station id, and only those ranked within ``top`` in their bucket stay:
+    every station ahead of a true top station is also ahead of it in its own
+    bucket, so none is lost.  The final rank runs over at most ``buckets *
+    top`` candidates (plus ties) per channel.
     """
     totals = (fuel_sales.groupBy("channel", "service_station_id")
-              .agg(exact_resum("total_litres", LITRES_SCALE).alias("total_litres")))
-    w = Window.partitionBy("channel").orderBy(F.desc_nulls_last("total_litres"))
-    return (totals.withColumn("rank", F.rank().over(w).cast(T.IntegerType()))
-                  .filter(F.col("rank") <= top))
+              .agg(exact_resum("total_litres", LITRES_SCALE).alias("total_litres"))
+              .withColumn("_bucket", F.pmod(F.xxhash64("service_station_id"), F.lit(buckets))))
+    order = F.desc_nulls_last("total_litres")
+    local = Window.partitionBy("channel", "_bucket").orderBy(order)
+    candidates = (totals.withColumn("_local", F.rank().over(local))
+                        .filter(F.col("_local") <= top))
+    w = Window.partitionBy("channel").orderBy(order)
+    return (candidates.withColumn("rank", F.rank().over(w).cast(T.IntegerType()))
+                      .filter(F.col("rank") <= top)
+                      .select("channel", "service_station_id", "total_litres", "rank"))
 
 
 def fuel_sales_yoy_growth(yoy: DataFrame) -> DataFrame:

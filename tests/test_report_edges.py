@@ -181,3 +181,14 @@ def test_null_keys_spread_over_join_partitions(spark):
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
         spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", old_coalesce)
+
+
+def test_top_stations_keep_ties_across_buckets(spark):
+    from forecourt.operators.rollups import top_stations_by_litres
+
+    rows = [("CARD", f"S{i}", float(100 - i // 3)) for i in range(60)]
+    df = spark.createDataFrame(rows, "channel string, service_station_id string, total_litres double")
+    got = {(r["service_station_id"], r["rank"])
+           for r in top_stations_by_litres(df, top=10, buckets=4).collect()}
+    expected = {(f"S{i}", 1 + 3 * (i // 3)) for i in range(60) if 1 + 3 * (i // 3) <= 10}
+    assert got == expected
