@@ -160,6 +160,9 @@ def stratified_split(assembled: DataFrame, label: str = LABEL, id_col: str = ID,
     holds each class's cut; only the rows of that bucket are ranked.  The
     quotas come from the same histogram, so the rows are read twice in all.
     The result depends on the data and seed only, never on the partitioning.
+    The cut bucket holds about ``n_c / 16^digits`` rows, ranked in one task:
+    four digits keep that under a million rows for classes up to 6.5e10
+    rows; use five beyond.  The chosen rows do not depend on the digits.
     """
     keyed = (assembled.withColumn("_k", split_order_key(id_col, seed))
                       .withColumn("_b", F.conv(F.substring("_k", 1, prefix_hex_digits), 16, 10)
