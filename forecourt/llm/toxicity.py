@@ -24,6 +24,7 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -134,7 +135,7 @@ def fit_ordinal(doc: np.ndarray, feature: np.ndarray, grade: np.ndarray,
                          verdict_limit(score, grade > 0))
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000) -> SeverityModel:
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 8_000) -> SeverityModel:
     """Fit on at most ``max_labelled`` labelled documents, picked by a hash of their id.
 
     ``labels`` needs ``doc_id`` and ``toxic`` (0/1).  Only the sample's
@@ -152,12 +153,13 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 20_000)
                      for t in batch["text"]]
             yield pd.DataFrame({"features": found, "toxic": batch["_toxic"]})
 
-    got = sample.mapInPandas(featurise, "features array<int>, toxic int").toPandas()
-    if got.empty or not got["toxic"].any():
+    got = sample.mapInPandas(featurise, "features array<int>, toxic int").toArrow().combine_chunks()
+    toxic = got["toxic"].to_numpy()
+    if not toxic.any():
         return SeverityModel({}, (20.0, 21.0), 20.0)
-    doc = np.repeat(np.arange(len(got)), got["features"].map(len))
-    feature = np.concatenate([np.asarray(f, dtype=np.int64) for f in got["features"]])
-    grade = severity_grades(doc, feature, got["toxic"].to_numpy())
+    doc = np.repeat(np.arange(len(toxic), dtype=np.int32), pc.list_value_length(got["features"]).to_numpy())
+    feature = pc.list_flatten(got["features"]).to_numpy()
+    grade = severity_grades(doc, feature, toxic)
     return fit_ordinal(doc, feature, grade)
 
 
