@@ -139,7 +139,7 @@ class WordIds(dict):
 
     CLOSING = ".,;:!?%*&$#|\")"
 
-    def __init__(self, tokenizer_file: str, remembered: int = 700_000) -> None:
+    def __init__(self, tokenizer_file: str, remembered: int = 400_000) -> None:
         super().__init__()
         from tokenizers import Tokenizer
 

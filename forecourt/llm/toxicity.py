@@ -166,7 +166,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 8_000)
 class Scorer:
     """Linear scores of texts, remembering the weight of words it has met."""
 
-    def __init__(self, model: SeverityModel, remembered: int = 300_000) -> None:
+    def __init__(self, model: SeverityModel, remembered: int = 200_000) -> None:
         self.weights, self.cuts, self.limit = model.weights, np.asarray(model.cuts), model.limit
         self.known: dict[str, float] = {}
         self.remembered = remembered
