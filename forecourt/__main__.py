@@ -31,10 +31,9 @@ def job_names() -> list[str]:
 
 def set_dates(as_of: str | None, start: str | None, end: str | None) -> None:
     """Set the report date and dashboard range the jobs read when they run."""
-    if as_of:
-        jobs.AS_OF = dt.date.fromisoformat(as_of)
-        if not end:
-            jobs.RANGE_END = jobs.AS_OF
+    jobs.AS_OF = dt.date.fromisoformat(as_of) if as_of else dt.date.today()
+    if not end:
+        jobs.RANGE_END = jobs.AS_OF
     if start:
         jobs.RANGE_START = dt.date.fromisoformat(start)
     if end:
@@ -54,7 +53,7 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--format", choices=("parquet", "csv"), default="parquet")
     run.add_argument("--show", type=int, default=0, help="print this many rows")
     run.add_argument("--conf", action="append", default=[], help="Spark setting key=value")
-    run.add_argument("--as-of", help="report date, yyyy-mm-dd (default: the jobs' AS_OF)")
+    run.add_argument("--as-of", help="report date, yyyy-mm-dd (default: today)")
     run.add_argument("--start", help="dashboard range start, yyyy-mm-dd")
     run.add_argument("--end", help="dashboard range end, yyyy-mm-dd")
     args = parser.parse_args(argv)

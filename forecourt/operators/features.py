@@ -75,7 +75,7 @@ def encode_category(df: DataFrame, col: str = "merchant_category",
                     codes: DataFrame | None = None) -> DataFrame:
     """``df`` plus ``<col>_encoded`` from the dictionary; NULL or unknown values give -1."""
     codes = category_codes(df, col) if codes is None else codes
-    d = codes.select(F.col("value").alias("_cat_value"), F.col("code").alias("_cat_code"))
+    d = broadcast_checked(codes.select(F.col("value").alias("_cat_value"), F.col("code").alias("_cat_code")))
     spread = [ID] if ID in df.columns else df.columns
     joined = left_join_spreading_nulls(df, d, col, "_cat_value", spread)
     return (joined.withColumn(f"{col}_encoded",

@@ -4,10 +4,10 @@ In a shuffled equi-join every row with a NULL key hashes to the same
 partition, so a table where a third of the rows lack a company or customer
 id would send that third to one task.  Such rows can never match, so
 :func:`left_join_spreading_nulls` joins on a text key: ``v`` and the id for
-a known id (on both sides), ``n`` and a bucket number taken from a hash of
-the row's own columns for a NULL one, which no known id can equal.  Those rows spread over ``buckets`` partitions,
+a known id (on both sides), ``n`` and a hash of the row's own columns for a
+NULL one, which no known id can equal.  Those rows spread over all partitions,
 still find no partner, and come out with NULLs as a left join requires;
-keyed rows match exactly as before.  The bucket is a deterministic hash, so
+keyed rows match exactly as before.  The hash is deterministic, so
 a retried stage places every row where it was.
 """
 
@@ -21,9 +21,9 @@ from pyspark.sql import types as T
 
 
 def left_join_spreading_nulls(left: DataFrame, right: DataFrame, left_key: str, right_key: str,
-                              spread_by: Sequence[str], buckets: int = 64) -> DataFrame:
+                              spread_by: Sequence[str]) -> DataFrame:
     """``left`` left-joined to ``right`` on ``left_key = right_key`` (integer or text ids)."""
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in spread_by]), F.lit(buckets))
+    bucket = F.xxhash64(*[F.col(c) for c in spread_by])
     lkey = F.when(F.col(left_key).isNull(), F.concat(F.lit("n"), bucket.cast(T.StringType()))) \
             .otherwise(F.concat(F.lit("v"), F.col(left_key).cast(T.StringType())))
     lhs = left.withColumn("_join_key", lkey)

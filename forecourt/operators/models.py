@@ -25,7 +25,7 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -86,16 +86,16 @@ def fit_forest(train: DataFrame, label: str = LABEL, trees: int = 100, seed: int
     return Pipeline(stages=[_unpack(size), _assembler(size), rf]).fit(train)
 
 
-def training_layout(rows: DataFrame, id_col: str = "txn_id",
-                    partitions: int | None = None) -> DataFrame:
-    """Rows spread over ``partitions`` (default: the cluster's cores) by id, sorted by id.
+def training_layout(rows: DataFrame, id_col: str = "txn_id", rows_per_partition: int = 100_000,
+                    least: int = 8) -> DataFrame:
+    """Rows spread by id over partitions of about ``rows_per_partition``, sorted by id.
 
     Model fits run one task per partition, so a small or single-file input
     is spread out first.  Hash placement and sorting by id make each
     partition's rows, and so the forest's bootstrap draws, depend only on
-    the data and the partition count.
+    the data; the cluster's size plays no part.
     """
-    n = partitions or rows.sparkSession.sparkContext.defaultParallelism
+    n = max(least, -(-rows.count() // rows_per_partition))
     return rows.repartition(n, id_col).sortWithinPartitions(id_col)
 
 
@@ -104,10 +104,15 @@ def model_kind(model: PipelineModel) -> str:
     return FOREST if isinstance(model.stages[-1], RandomForestClassificationModel) else LOGISTIC
 
 
+def _fraud_probability() -> Column:
+    """Probability of fraud; 0 from a model trained on legitimate rows only, which knows one class."""
+    return F.coalesce(F.get(vector_to_array(F.col("_probability")), F.lit(1)), F.lit(0.0))
+
+
 def predict(model: PipelineModel, rows: DataFrame, id_col: str = "txn_id",
             label: str = LABEL) -> DataFrame:
     """Fraud probability and 0/1 prediction (probability above 0.5) per row."""
-    p = vector_to_array(F.col("_probability"))[1]
+    p = _fraud_probability()
     return (model.transform(rows)
                  .select(id_col, label, p.alias("probability"),
                          (p > 0.5).cast(T.IntegerType()).alias("prediction")))
@@ -115,9 +120,9 @@ def predict(model: PipelineModel, rows: DataFrame, id_col: str = "txn_id",
 
 def score(model: PipelineModel, rows: DataFrame, id_col: str = "txn_id") -> DataFrame:
     """Prediction, class probabilities, status and confidence per row."""
-    probs = vector_to_array(F.col("_probability"))
-    scored = model.transform(rows).select(id_col, probs[0].alias("prob_legit"),
-                                          probs[1].alias("prob_fraud"))
+    scored = model.transform(rows).select(
+        id_col, vector_to_array(F.col("_probability"))[0].alias("prob_legit"),
+        _fraud_probability().alias("prob_fraud"))
     prediction = (F.col("prob_fraud") > 0.5).cast(T.IntegerType())
     return scored.select(
         id_col,

@@ -22,6 +22,7 @@ from forecourt.functions import as_date
 from forecourt.operators import reports
 from forecourt.plans.publish import latest, publish, start_run
 from forecourt.schemas import OPERATIONAL_TABLES, REPORT_SCHEMAS, SOURCE_SCHEMAS
+from forecourt.session import shared_root
 from forecourt.sources.report_csv import read_report_csv, write_report_csv
 from forecourt.sources.tables import read_table
 
@@ -92,15 +93,17 @@ def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 
 def run_extract(spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.date | str | None,
-                out_base: str, parallelism: int = 4, stop_after: int | None = None) -> DataFrame:
+                out_base: str, parallelism: int = 4, stop_after: int | None = None,
+                built: dict[str, DataFrame] | None = None) -> DataFrame:
     """Build, write and publish all eleven reports; returns ``(report, rows)``.
 
     Row counts are read back from the written files.  ``stop_after`` stops
     the run, as a crash would, after that many reports are written and
-    before anything is published.
+    before anything is published.  ``built`` are the reports, if the caller
+    has them already.
     """
     as_of = as_date(as_of)
-    built = build_reports(tables, as_of)
+    built = built or build_reports(tables, as_of)
     run_id, folder = start_run(out_base)
 
     def write(stem: str) -> tuple[str, int]:
@@ -152,14 +155,12 @@ def extract_restart_drill(spark: SparkSession, tables: dict[str, DataFrame],
 
 
 def _as_written(df: DataFrame) -> DataFrame:
-    """A report as its CSV holds it: whole-second timestamps, empty text as NULL."""
+    """A report as its CSV holds it: timestamps in whole seconds."""
     cols = []
     for f in df.schema.fields:
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, T.TimestampNTZType):
             c = F.date_format(c, "yyyy-MM-dd HH:mm:ss").cast(T.TimestampNTZType())
-        elif isinstance(f.dataType, T.StringType):
-            c = F.when(c != "", c)
         cols.append(c.alias(f.name))
     return df.select(*cols)
 
@@ -191,9 +192,13 @@ def csv_round_trip(spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.
     equal the rows written (as the file holds them) with repeats counted.
     """
     as_of = as_date(as_of)
-    run_extract(spark, tables, as_of, out_base, parallelism=parallelism)
+    shared_root(spark)
+    reports_now = build_reports(tables, as_of)
+    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+        # Computed once: the files are written from these rows and compared with them.
+        built = dict(zip(reports_now, pool.map(lambda df: df.checkpoint(), reports_now.values()), strict=True))
+    run_extract(spark, tables, as_of, out_base, parallelism=parallelism, built=built)
     paths = published_reports(spark, out_base)
-    built = build_reports(tables, as_of)
 
     def check(stem: str) -> tuple[str, int, int, bool]:
         written = _as_written(built[stem])

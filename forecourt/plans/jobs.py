@@ -26,9 +26,11 @@ from forecourt.operators import (
     sketches,
 )
 from forecourt.plans import dashboard_refresh as dashboard_refresh_plan
-from forecourt.plans import extract, fraud_study
+from forecourt.plans import extract
+from forecourt.plans import fraud_study as fraud_study_plan
 from forecourt.plans.publish import latest, publish, start_run, write_published_table
 from forecourt.session import data_tag, shared_path, shared_root
+from forecourt.sources.files import content_tag, is_dir
 from forecourt.sources.rows import table_from_rows
 from forecourt.sources.tables import load_tables, read_table
 from forecourt.streaming import reports as stream_reports
@@ -247,18 +249,22 @@ EXAMPLE_TRANSACTIONS = (
     (3, (45.75, 800.0, 3.0, 50.00, 24.0, 1.0, 0.0)),
 )
 
-_STUDIES: dict[tuple[str, str], fraud_study.FraudStudy] = {}
+_STUDIES: dict[tuple[str, str], fraud_study_plan.FraudStudy] = {}
 
 
 def _fraud(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "fraud_txn")
 
 
-def _study(spark: SparkSession, data_dir: str) -> fraud_study.FraudStudy:
-    """The fitted study for ``data_dir``, fitted once per session."""
-    key = (spark.sparkContext.applicationId, data_dir)
+def _fraud_tag(spark: SparkSession, data_dir: str) -> str:
+    return content_tag(spark, f"{data_dir}/fraud_txn.parquet")
+
+
+def _study(spark: SparkSession, data_dir: str) -> fraud_study_plan.FraudStudy:
+    """The fitted study for ``data_dir``, fitted once per session for the table's present files."""
+    key = (spark.sparkContext.applicationId, _fraud_tag(spark, data_dir))
     if key not in _STUDIES:
-        _STUDIES[key] = fraud_study.fit_study(_fraud(spark, data_dir))
+        _STUDIES[key] = fraud_study_plan.fit_study(_fraud(spark, data_dir))
     return _STUDIES[key]
 
 
@@ -383,7 +389,7 @@ def forest_fraud_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def select_best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both test accuracies and the chosen model."""
-    return fraud_study.model_choice(spark, _study(spark, data_dir))
+    return fraud_study_plan.model_choice(spark, _study(spark, data_dir))
 
 
 def feature_importance(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -407,7 +413,7 @@ def score_example_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _model_base(spark: SparkSession, data_dir: str) -> str:
-    return shared_path(spark, "fraud_model", data_tag(data_dir))
+    return shared_path(spark, "fraud_model", data_tag(data_dir), _fraud_tag(spark, data_dir))
 
 
 def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -415,9 +421,9 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
     study = _study(spark, data_dir)
     base = _model_base(spark, data_dir)
     run_id, folder = start_run(base)
-    fraud_study.save_bundle(study, folder)
+    fraud_study_plan.save_bundle(study, folder)
     publish(spark, base, run_id, {"best_model": study.best_name})
-    loaded, _ = fraud_study.load_bundle(spark, folder)
+    loaded, _ = fraud_study_plan.load_bundle(spark, folder)
     test = study.rows("test")
     before = models.predict(study.best, test).select("txn_id",
                                                      F.col("prediction").alias("prediction_before"))
@@ -428,18 +434,18 @@ def model_save_load(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("prediction_before") == F.col("prediction_after")).alias("same"))
 
 
-def fraud_study_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+def fraud_study(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole study, written as a published run; returns the summary row."""
     study = _study(spark, data_dir)
     out_base = shared_path(spark, "fraud_study", data_tag(data_dir))
-    summary, _ = fraud_study.run_fraud_study(spark, _fraud(spark, data_dir), out_base, study)
+    summary, _ = fraud_study_plan.run_fraud_study(spark, _fraud(spark, data_dir), out_base, study)
     return summary
 
 
 def run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The study summary with its figures formatted as text, also written as text."""
     study = _study(spark, data_dir)
-    out = fraud_study.run_summary(fraud_study.summary(spark, study))
+    out = fraud_study_plan.run_summary(fraud_study_plan.summary(spark, study))
     base = shared_path(spark, "run_summary", data_tag(data_dir))
     run_id, folder = start_run(base)
     text = out.select(F.concat_ws(" | ", "model_name", "accuracy_text", "dataset_size",
@@ -494,9 +500,15 @@ def _stream_dirs(spark: SparkSession, data_dir: str, name: str, tag: str) -> tup
     return f"{base}/out", f"{base}/checkpoint"
 
 
+def _feed_tag(spark: SparkSession, data_dir: str, table: str) -> str:
+    """Tells a replaced single-file feed from the one before; folders only grow and have none."""
+    path = f"{data_dir}/{table}.parquet"
+    return "" if is_dir(spark, path) else content_tag(spark, path)
+
+
 def _keep_current(spark: SparkSession, data_dir: str, name: str, aggregated: DataFrame,
-                  keys: tuple[str, ...]) -> DataFrame:
-    tag = stream_reports.stream_tag(aggregated, AS_OF)
+                  keys: tuple[str, ...], table: str) -> DataFrame:
+    tag = stream_reports.stream_tag(aggregated, AS_OF, _feed_tag(spark, data_dir, table))
     out, ckpt = _stream_dirs(spark, data_dir, name, tag)
     return stream_reports.keep_current(spark, aggregated, keys, out, ckpt)
 
@@ -506,7 +518,7 @@ def streaming_card_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = stream_reports.read_feed(spark, data_dir, "card_transaction")
     return _keep_current(spark, data_dir, "card_sales",
                          stream_reports.card_sales_stream(feed, AS_OF),
-                         stream_reports.CARD_SALES_KEYS)
+                         stream_reports.CARD_SALES_KEYS, "card_transaction")
 
 
 def streaming_coupon_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -514,7 +526,7 @@ def streaming_coupon_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = stream_reports.read_feed(spark, data_dir, "coupon_transaction")
     return _keep_current(spark, data_dir, "coupon_sales",
                          stream_reports.coupon_sales_stream(feed, AS_OF),
-                         stream_reports.COUPON_SALES_KEYS)
+                         stream_reports.COUPON_SALES_KEYS, "coupon_transaction")
 
 
 def streaming_swipe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -522,7 +534,7 @@ def streaming_swipe_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     feed = stream_reports.read_feed(spark, data_dir, "swipe_transaction")
     return _keep_current(spark, data_dir, "swipe_sales",
                          stream_reports.swipe_sales_stream(feed, AS_OF),
-                         stream_reports.SWIPE_SALES_KEYS)
+                         stream_reports.SWIPE_SALES_KEYS, "swipe_transaction")
 
 
 def streaming_station_hourly_litres(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -530,7 +542,7 @@ def streaming_station_hourly_litres(spark: SparkSession, data_dir: str) -> DataF
     feed = stream_reports.read_feed(spark, data_dir, "card_transaction")
     return _keep_current(spark, data_dir, "station_hourly_litres",
                          stream_reports.station_hourly_litres(feed),
-                         stream_reports.HOURLY_KEYS)
+                         stream_reports.HOURLY_KEYS, "card_transaction")
 
 
 def streaming_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -540,11 +552,12 @@ def streaming_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     if manifest is None:
         model_save_load(spark, data_dir).count()
         manifest = latest(spark, base)
-    model, codes = fraud_study.load_bundle(spark, manifest["folder"])
+    model, codes = fraud_study_plan.load_bundle(spark, manifest["folder"])
     feed = stream_reports.read_feed(spark, data_dir, "fraud_txn")
     scored = stream_scoring.score_stream(feed, model, codes)
     out, ckpt = _stream_dirs(spark, data_dir, "fraud_scoring",
-                             stream_reports.stream_tag(scored, manifest["run_id"]))
+                             stream_reports.stream_tag(scored, manifest["run_id"],
+                                                       _feed_tag(spark, data_dir, "fraud_txn")))
     return stream_scoring.run_scoring(spark, feed, model, codes, out, ckpt)
 
 

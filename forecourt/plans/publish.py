@@ -39,11 +39,14 @@ def latest(spark: SparkSession, base: str) -> dict | None:
     """Manifest of the newest published run of ``base``, or None."""
     names = sorted(n for n in files.children(spark, f"{base}/_published")
                    if not n.startswith("."))
-    if not names:
-        return None
-    manifest = json.loads(files.read_text(spark, f"{base}/_published/{names[-1]}"))
-    manifest["folder"] = f"{base}/runs/{manifest['run_id']}"
-    return manifest
+    for name in reversed(names):
+        try:
+            manifest = json.loads(files.read_text(spark, f"{base}/_published/{name}"))
+        except json.JSONDecodeError:  # left by a writer that was stopped
+            continue
+        manifest["folder"] = f"{base}/runs/{manifest['run_id']}"
+        return manifest
+    return None
 
 
 def write_published_table(spark: SparkSession, df: DataFrame, base: str,

@@ -6,6 +6,9 @@ same code works for every storage Spark is configured for.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -35,13 +38,36 @@ def children(spark: SparkSession, path: str) -> list[str]:
 
 
 def create_new(spark: SparkSession, path: str, body: bytes) -> None:
-    """Create a new file holding ``body``; fails if the file exists."""
+    """Create a new file holding ``body``; fails if the file exists.
+
+    The content is written under a dotted name first, which readers skip, so
+    the file appears whole or not at all.
+    """
     fs, hpath = hadoop_fs(spark, path)
-    out = fs.create(hpath, False)
+    jvm = spark.sparkContext._jvm
+    if fs.exists(hpath):
+        raise FileExistsError(path)
+    partial = jvm.org.apache.hadoop.fs.Path(hpath.getParent(), f".{hpath.getName()}.{uuid.uuid4().hex}")
+    out = fs.create(partial, False)
     try:
         out.write(bytearray(body))
     finally:
         out.close()
+    if not fs.rename(partial, hpath):
+        raise FileExistsError(path)
+
+
+def content_tag(spark: SparkSession, path: str) -> str:
+    """A short tag of the files at ``path``: it changes when one is replaced, added or removed."""
+    fs, hpath = hadoop_fs(spark, path)
+    found, todo = [], [fs.getFileStatus(hpath)] if fs.exists(hpath) else []
+    while todo:
+        status = todo.pop()
+        if status.isDirectory():
+            todo.extend(fs.listStatus(status.getPath()))
+        else:
+            found.append(f"{status.getPath()}|{status.getLen()}|{status.getModificationTime()}")
+    return hashlib.sha1("\n".join(sorted(found)).encode()).hexdigest()[:12]
 
 
 def read_text(spark: SparkSession, path: str) -> str:

@@ -9,6 +9,10 @@ from the caller; nothing is built in.  Timestamps are read without a zone.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from forecourt.schemas import SOURCE_SCHEMAS
 
 
 def jdbc_options(url: str, table: str, user: str | None = None, password: str | None = None,
@@ -44,17 +48,59 @@ def jdbc_options(url: str, table: str, user: str | None = None, password: str |
     return opts
 
 
+#: Server and table there of each operational table.
+DATABASE_TABLES = {
+    "coupon_transaction": ("mariadb", "coupon_transaction"),
+    "card_transaction": ("mariadb", "transaction"),
+    "company": ("mariadb", "company"),
+    "card_customer": ("mariadb", "customer"),
+    "coupon": ("mariadb", "coupon"),
+    "coupon_booklet": ("mariadb", "coupon_booklet"),
+    "cash_sale": ("postgres", "cash_sale"),
+    "site_stock": ("postgres", "site_stock"),
+    "swipe_transaction": ("postgres", "transactions"),
+    "price_comparisons": ("postgres", "price_comparisons"),
+}
+
+
 def _read(spark: SparkSession, opts: dict[str, str]) -> DataFrame:
     return spark.read.format("jdbc").options(**opts).load()
 
 
+def mysql_url(url: str) -> str:
+    """The ``jdbc:mysql:`` form of a MariaDB address, which the MariaDB driver accepts too.
+
+    Spark picks its way of quoting names by the address: for ``jdbc:mariadb:``
+    it puts columns in double quotes, which MariaDB reads as text.
+    """
+    if not url.startswith("jdbc:mariadb:"):
+        return url
+    joint = "&" if "?" in url else "?"
+    return f"jdbc:mysql:{url.removeprefix('jdbc:mariadb:')}{joint}permitMysqlScheme"
+
+
+def with_declared_types(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """The declared columns, cast to their declared types."""
+    return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
+def read_operational_tables(spark: SparkSession, mariadb: dict[str, str | int],
+                            postgres: dict[str, str | int]) -> dict[str, DataFrame]:
+    """The ten operational tables by the names and types that the extract uses, as lazy reads."""
+    found = {}
+    for name, (server, table) in DATABASE_TABLES.items():
+        raw = read_mariadb(spark, mariadb, table) if server == "mariadb" else read_postgres(spark, postgres, table)
+        found[name] = with_declared_types(raw, SOURCE_SCHEMAS[name])
+    return found
+
+
 def read_mariadb(spark: SparkSession, conn: dict[str, str | int], table: str, **split) -> DataFrame:
     """Read a MariaDB table (card, coupon, company, customer and booklet tables).
 
     ``conn`` holds ``url`` (``jdbc:mariadb://host:port/db``) and optionally
     ``user``, ``password`` and ``driver``.
     """
-    opts = jdbc_options(str(conn["url"]), table,
+    opts = jdbc_options(mysql_url(str(conn["url"])), table,
                         user=conn.get("user"), password=conn.get("password"),
                         driver=str(conn.get("driver", "org.mariadb.jdbc.Driver")), **split)
     return _read(spark, opts)

@@ -16,6 +16,12 @@ from pyspark.sql import types as T
 
 from forecourt.schemas import REPORT_DATE_COLUMNS, REPORT_SCHEMAS
 
+# Quotes in a value are doubled, as other CSV readers expect.  Written files
+# leave NULL empty and put empty text in quotes; reading with a marker that no
+# value has keeps the two apart.
+QUOTING = {"quote": '"', "escape": '"'}
+NO_VALUE = "\u0001"
+
 TIMESTAMP_TEXT = "yyyy-MM-dd HH:mm:ss"
 DATE_TEXT = "yyyy-MM-dd"
 
@@ -24,6 +30,7 @@ def write_report_csv(df: DataFrame, path: str) -> None:
     """Write ``df`` as CSV with a header, replacing whatever is at ``path``."""
     (df.write.mode("overwrite")
        .option("header", True)
+       .options(**QUOTING)
        .option("timestampNTZFormat", TIMESTAMP_TEXT)
        .option("timestampFormat", TIMESTAMP_TEXT)
        .option("dateFormat", DATE_TEXT)
@@ -49,5 +56,7 @@ def read_report_csv(spark: SparkSession, path: str, report: str) -> DataFrame:
            .option("header", True)
            .option("mode", "PERMISSIVE")
            .option("multiLine", True)
+           .options(**QUOTING)
+           .option("nullValue", NO_VALUE)
            .csv(path))
     return coerce_dates(raw, date_col, schema[date_col].dataType)

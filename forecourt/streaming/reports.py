@@ -31,6 +31,7 @@ from pyspark.sql import types as T
 
 from forecourt.operators import reports
 from forecourt.schemas import ALL_SCHEMAS
+from forecourt.session import new_run_id
 from forecourt.sources import files
 
 EPOCH = "epoch"
@@ -79,13 +80,14 @@ def run_update_stream(aggregated: DataFrame, out_dir: str, checkpoint_dir: str)
     query.awaitTermination()
 
 
-def _epochs_and_snapshot(spark: SparkSession, out_dir: str) -> tuple[list[int], int | None]:
-    """Epochs with written output, and the newest complete snapshot's epoch."""
+def _epochs_and_snapshot(spark: SparkSession, out_dir: str) -> tuple[list[int], int | None, str | None]:
+    """Epochs with written output, and the newest complete snapshot's epoch and folder."""
     epochs = sorted(int(name.split("=", 1)[1]) for name in files.children(spark, out_dir)
                     if name.startswith(f"{EPOCH}="))
-    snaps = [int(name) for name in files.children(spark, f"{out_dir}/{SNAPSHOTS}")
-             if name.isdigit() and files.exists(spark, f"{out_dir}/{SNAPSHOTS}/{name}/_SUCCESS")]
-    return epochs, max(snaps) if snaps else None
+    snaps = [name for name in files.children(spark, f"{out_dir}/{SNAPSHOTS}")
+             if name[:12].isdigit() and files.exists(spark, f"{out_dir}/{SNAPSHOTS}/{name}/_SUCCESS")]
+    newest = max(snaps, default=None)
+    return epochs, int(newest[:12]) if newest else None, newest
 
 
 def current_report(spark: SparkSession, out_dir: str, keys: Sequence[str],
@@ -97,11 +99,11 @@ def current_report(spark: SparkSession, out_dir: str, keys: Sequence[str],
     """
     if not files.exists(spark, out_dir):
         return spark.createDataFrame([], schema)
-    epochs, snap = _epochs_and_snapshot(spark, out_dir)
+    epochs, snap, folder = _epochs_and_snapshot(spark, out_dir)
     cols = schema.fieldNames()
     parts = []
     if snap is not None:
-        parts.append(spark.read.parquet(f"{out_dir}/{SNAPSHOTS}/{snap:012d}")
+        parts.append(spark.read.parquet(f"{out_dir}/{SNAPSHOTS}/{folder}")
                      .select(*cols, F.lit(snap).cast(T.IntegerType()).alias(EPOCH)))
     if any(e > (snap if snap is not None else -1) for e in epochs):
         log = spark.read.parquet(out_dir)
@@ -125,13 +127,14 @@ def compact(spark: SparkSession, out_dir: str, keys: Sequence[str], schema: T.St
     """
     if not files.exists(spark, out_dir):
         return None
-    epochs, snap = _epochs_and_snapshot(spark, out_dir)
+    epochs, snap, _ = _epochs_and_snapshot(spark, out_dir)
     newer = [e for e in epochs if snap is None or e > snap]
     if len(newer) < every:
         return None
     top = max(newer)
     current = current_report(spark, out_dir, keys, schema)
-    current.write.mode("errorifexists").parquet(f"{out_dir}/{SNAPSHOTS}/{top:012d}")
+    # A folder of its own, so a snapshot that was stopped half-way is never in the way.
+    current.write.mode("errorifexists").parquet(f"{out_dir}/{SNAPSHOTS}/{top:012d}-{new_run_id()}")
     return top
 
 

@@ -179,7 +179,7 @@ def test_run_summary_text(spark):
 
 
 def test_fraud_study_summary_laws(spark, study, sf001):
-    s = jobs.fraud_study_summary(spark, sf001).collect()[0]
+    s = jobs.fraud_study(spark, sf001).collect()[0]
     assembled = jobs.assemble_features(spark, sf001).count()
     assert s["train_size"] + s["test_size"] == assembled
     assert s["accuracy"] == max(study.lr_accuracy, study.rf_accuracy)
