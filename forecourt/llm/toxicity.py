@@ -45,8 +45,11 @@ class SeverityModel:
 
 def word_features(word: str) -> list[int]:
     """Buckets of a word: the word itself and its first letters."""
-    parts = [word, *(f"{word[:n]}-" for n in PREFIXES if len(word) >= n)]
-    return [crc32(p.encode("utf-8", "replace")) % BUCKETS for p in parts]
+    buckets = [crc32(word.encode("utf-8", "replace")) % BUCKETS]
+    for n in PREFIXES:
+        if len(word) >= n:
+            buckets.append(crc32(b"-", crc32(word[:n].encode("utf-8", "replace"))) % BUCKETS)
+    return buckets
 
 
 def distinct_words(text: str | None) -> set[str]:
@@ -149,7 +152,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 8_000)
 
     def featurise(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            found = [[b for w in sorted(distinct_words(t)) for b in set(word_features(w))]
+            found = [[b for w in sorted(distinct_words(t)) for b in word_features(w)]
                      for t in batch["text"]]
             yield pd.DataFrame({"features": found, "toxic": batch["_toxic"]})
 
@@ -163,24 +166,32 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_labelled: int = 8_000)
     return fit_ordinal(doc, feature, grade)
 
 
-class Scorer:
-    """Linear scores of texts, remembering the weight of words it has met."""
-
-    def __init__(self, model: SeverityModel, remembered: int = 200_000) -> None:
-        self.weights, self.cuts, self.limit = model.weights, np.asarray(model.cuts), model.limit
-        self.known: dict[str, float] = {}
-        self.remembered = remembered
-
-    def word(self, word: str) -> float:
-        if (weight := self.known.get(word)) is None:
-            if len(self.known) >= self.remembered:
-                self.known.clear()
-            weight = self.known[word] = math.fsum(
-                self.weights.get(b, 0.0) for b in set(word_features(word)))
+class WordWeights(dict):
+    """Weight of each word under a model, worked out once for the first ``remembered`` words."""
+
+    def __init__(self, weights: dict[int, float], remembered: int = 200_000) -> None:
+        super().__init__()
+        self.weights, self.remembered = weights, remembered
+
+    def __missing__(self, word: str) -> float:
+        weight = 0.0
+        for bucket in word_features(word):
+            if bucket in self.weights:
+                weight += self.weights[bucket]
+        if len(self) < self.remembered:
+            self[word] = weight
         return weight
 
+
+class Scorer:
+    """Linear scores of texts."""
+
+    def __init__(self, model: SeverityModel) -> None:
+        self.cuts, self.limit = np.asarray(model.cuts), model.limit
+        self.known = WordWeights(model.weights)
+
     def scores(self, texts: pd.Series) -> np.ndarray:
-        return np.array([math.fsum(map(self.word, distinct_words(t))) for t in texts], dtype=float)
+        return np.array([math.fsum(map(self.known.__getitem__, distinct_words(t))) for t in texts], dtype=float)
 
 
 def score_toxicity(docs: DataFrame, model: SeverityModel) -> DataFrame:
