@@ -63,6 +63,19 @@ def sales_channels(coupon_transaction: DataFrame, card_transaction: DataFrame,
     }
 
 
+def channel_sale_dates(coupon_transaction: DataFrame, card_transaction: DataFrame,
+                       cash_sale: DataFrame, swipe_transaction: DataFrame,
+                       as_of: dt.date) -> dict[str, DataFrame]:
+    """``sale_date`` of every row that the channel reports sum, without building the reports."""
+    rows = {
+        "Coupon": (reports.coupon_sales_rows(coupon_transaction, as_of), "created_at"),
+        "Card": (reports.card_sales_rows(card_transaction, as_of), "created_at"),
+        "Cash": (reports.cash_sales_rows(cash_sale, as_of), "transacted_at"),
+        "Swipe": (reports.swipe_sales_rows(swipe_transaction, as_of), "created_at"),
+    }
+    return {label: df.select(F.to_date(col).alias("sale_date")) for label, (df, col) in rows.items()}
+
+
 def filter_by_date(df: DataFrame, col: str, start: dt.date, end: dt.date) -> DataFrame:
     """Rows whose ``col`` is from ``start`` through ``end``; NULL dates drop."""
     return df.filter(F.col(col).between(F.lit(start), F.lit(end)))
@@ -71,7 +84,7 @@ def filter_by_date(df: DataFrame, col: str, start: dt.date, end: dt.date) -> Dat
 def sales_date_bounds(channels: Channels, as_of: dt.date) -> DataFrame:
     """Default date range: the earliest sale in any channel, through ``as_of``.
 
-    Empty channels add nothing; with no sales at all the range starts at
+    Each channel needs only its ``sale_date``.  Empty channels add nothing; with no sales at all the range starts at
     ``as_of``.  One row.
     """
     dates = None

@@ -47,17 +47,17 @@ def suspected_double_postings(card_transaction: DataFrame, gap_seconds: int = 12
     if not 0 < gap_seconds < 3600:
         raise ValueError("gap_seconds must be between 0 and an hour")
     ts = F.col("created_at")
+    hour = F.timestamp_diff("HOUR", _epoch(), ts)
+    hour_end = F.timestamp_add("HOUR", hour + 1, _epoch())
+    near_end = F.timestamp_diff("MICROSECOND", ts, hour_end) <= gap_seconds * 10**6
+    own = F.struct(hour.alias("hour"), F.lit(False).alias("copy"))
+    copy = F.struct((hour + 1).alias("hour"), F.lit(True).alias("copy"))
+    places = F.when(near_end, F.array(own, copy)).otherwise(F.array(own))
     rows = (card_transaction.filter(ts.isNotNull() & F.col("id").isNotNull())
-            .select("id", "created_at", *key)
-            .withColumn("_hour", F.timestamp_diff("HOUR", _epoch(), ts))
-            .withColumn("_copy", F.lit(False)))
-    hour_end = F.timestamp_add("HOUR", F.col("_hour") + 1, _epoch())
-    copies = (rows.filter(F.timestamp_diff("MICROSECOND", ts, hour_end) <= gap_seconds * 10**6)
-                  .withColumn("_hour", F.col("_hour") + 1)
-                  .withColumn("_copy", F.lit(True)))
+            .select("id", "created_at", *key, F.explode(places).alias("_place"))
+            .withColumns({"_hour": F.col("_place.hour"), "_copy": F.col("_place.copy")}))
     w = Window.partitionBy(*key, "_hour").orderBy("created_at", "id")
-    both = rows.unionByName(copies)
-    with_prev = (both.withColumn("_prev_ts", F.lag("created_at").over(w))
+    with_prev = (rows.withColumn("_prev_ts", F.lag("created_at").over(w))
                      .withColumn("_prev_id", F.lag("id").over(w)))
     gap = F.timestamp_diff("MICROSECOND", F.col("_prev_ts"), ts) / F.lit(1e6)
     flagged = with_prev.filter(~F.col("_copy") & F.col("_prev_ts").isNotNull()

@@ -64,46 +64,62 @@ def _station_day_measures(price_col: str = "unit_price") -> list:
     ]
 
 
-def coupon_sales(coupon_transaction: DataFrame, as_of: DateLike = None,
-                 look_back_days: int = DEFAULT_LOOK_BACK_DAYS,
-                 success_text: str = "success") -> DataFrame:
-    """Daily coupon fuel sales per station and product.
+def coupon_sales_rows(coupon_transaction: DataFrame, as_of: DateLike = None,
+                      look_back_days: int = DEFAULT_LOOK_BACK_DAYS,
+                      success_text: str = "success") -> DataFrame:
+    """Redemptions that the coupon sales report sums.
 
     Keeps undeleted redemptions whose response contains ``success`` in any
     case (``'Unsuccessful'`` passes, as in the source system) and whose
     ``created_at`` lies in the look-back.  Resubmitted redemptions count each
     time.
     """
-    as_of = as_date(as_of)
-    t = coupon_transaction
-    kept = t.filter(
+    return coupon_transaction.filter(
         (F.col("deleted") == 0)
         & contains_any_case(F.col("response_description"), success_text)
-        & in_look_back(F.col("created_at"), as_of, look_back_days)
+        & in_look_back(F.col("created_at"), as_date(as_of), look_back_days)
     )
+
+
+def coupon_sales(coupon_transaction: DataFrame, as_of: DateLike = None,
+                 look_back_days: int = DEFAULT_LOOK_BACK_DAYS,
+                 success_text: str = "success") -> DataFrame:
+    """Daily coupon fuel sales per station and product, over :func:`coupon_sales_rows`."""
+    kept = coupon_sales_rows(coupon_transaction, as_of, look_back_days, success_text)
     return (kept.groupBy(F.to_date("created_at").alias("sale_date"), "service_station_id",
                          "service_station_name", "product")
                 .agg(*_station_day_measures()))
 
 
-def card_sales(card_transaction: DataFrame, as_of: DateLike = None,
-               look_back_days: int = DEFAULT_LOOK_BACK_DAYS) -> DataFrame:
-    """Daily card sales per station and product, any product.
+def card_sales_rows(card_transaction: DataFrame, as_of: DateLike = None,
+                    look_back_days: int = DEFAULT_LOOK_BACK_DAYS) -> DataFrame:
+    """Card rows that the card sales report sums, any product.
 
     Keeps undeleted debit transactions in the look-back; double postings
     count twice, as the source holds them.
     """
-    as_of = as_date(as_of)
-    kept = card_transaction.filter(
+    return card_transaction.filter(
         (F.col("deleted") == 0)
         & (F.col("debit_txn") == 1)
-        & in_look_back(F.col("created_at"), as_of, look_back_days)
+        & in_look_back(F.col("created_at"), as_date(as_of), look_back_days)
     )
+
+
+def card_sales(card_transaction: DataFrame, as_of: DateLike = None,
+               look_back_days: int = DEFAULT_LOOK_BACK_DAYS) -> DataFrame:
+    """Daily card sales per station and product, over :func:`card_sales_rows`."""
+    kept = card_sales_rows(card_transaction, as_of, look_back_days)
     return (kept.groupBy(F.to_date("created_at").alias("sale_date"), "service_station_id",
                          F.col("service_station").alias("service_station_name"), "product")
                 .agg(*_station_day_measures()))
 
 
+def cash_sales_rows(cash_sale: DataFrame, as_of: DateLike = None,
+                    look_back_days: int = DEFAULT_LOOK_BACK_DAYS) -> DataFrame:
+    """Cash rows since ``lo``, with no upper bound."""
+    return cash_sale.filter(from_look_back(F.col("transacted_at"), as_date(as_of), look_back_days))
+
+
 def cash_sales(cash_sale: DataFrame, as_of: DateLike = None,
                look_back_days: int = DEFAULT_LOOK_BACK_DAYS, ordered: bool = True) -> DataFrame:
     """Daily cash sales per site and product since ``lo``, with no upper bound.
@@ -112,8 +128,7 @@ def cash_sales(cash_sale: DataFrame, as_of: DateLike = None,
     computed exactly; it stays in cents per litre and is NULL when the
     litres add up to zero.
     """
-    as_of = as_date(as_of)
-    kept = cash_sale.filter(from_look_back(F.col("transacted_at"), as_of, look_back_days))
+    kept = cash_sales_rows(cash_sale, as_of, look_back_days)
     out = (kept.groupBy(F.to_date("transacted_at").alias("sale_date"),
                         F.col("service_stationid").alias("site_id"),
                         F.col("service_station").alias("site_name"), "product")
@@ -126,6 +141,16 @@ def cash_sales(cash_sale: DataFrame, as_of: DateLike = None,
     return out.orderBy("sale_date") if ordered else out
 
 
+def swipe_sales_rows(swipe_transaction: DataFrame, as_of: DateLike = None,
+                     look_back_days: int = DEFAULT_LOOK_BACK_DAYS,
+                     swipe_text: str = "SWIPE") -> DataFrame:
+    """Rows since ``lo`` whose type contains ``swipe_text`` in exactly that case."""
+    return swipe_transaction.filter(
+        contains_exact_case(F.col("type"), swipe_text)
+        & from_look_back(F.col("created_at"), as_date(as_of), look_back_days)
+    )
+
+
 def swipe_sales(swipe_transaction: DataFrame, as_of: DateLike = None,
                 look_back_days: int = DEFAULT_LOOK_BACK_DAYS, swipe_text: str = "SWIPE",
                 ordered: bool = True) -> DataFrame:
@@ -135,11 +160,7 @@ def swipe_sales(swipe_transaction: DataFrame, as_of: DateLike = None,
     hundredths.  ``site`` fills both ``site_id`` and ``site_name``; amounts
     are local-currency units.
     """
-    as_of = as_date(as_of)
-    kept = swipe_transaction.filter(
-        contains_exact_case(F.col("type"), swipe_text)
-        & from_look_back(F.col("created_at"), as_of, look_back_days)
-    )
+    kept = swipe_sales_rows(swipe_transaction, as_of, look_back_days, swipe_text)
     out = (kept.groupBy(F.to_date("created_at").alias("sale_date"), "site", "product")
                .agg(F.sum("litres").alias("_litres"), F.sum("amount").alias("_cents"))
                .select("sale_date",

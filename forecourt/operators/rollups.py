@@ -78,20 +78,20 @@ def top_stations_by_litres(fuel_sales: DataFrame, top: int = 10, buckets: int =
 def fuel_sales_yoy_growth(yoy: DataFrame) -> DataFrame:
     """Yearly totals per product with percentage change on the previous year.
 
-    The previous year is joined on ``(product, year - 1)``; growth is NULL
-    without a previous row or when the previous total is 0 or NULL.
+    Growth is NULL where the product has no row for the year before, or when
+    that row's total is 0 or NULL.
     """
-    prev = yoy.select(F.col("product").alias("_p"), (F.col("year") + 1).alias("_y"),
-                      F.col("total_litres").alias("_pl"), F.col("total_amount").alias("_pa"))
-    joined = yoy.join(prev, (yoy["product"] == prev["_p"]) & (yoy["year"] == prev["_y"]), "left")
+    by_year = Window.partitionBy("product").orderBy("year")
+    follows = F.lag("year").over(by_year) == F.col("year") - 1
 
-    def growth(cur, old):
-        return F.when(old != 0, F.lit(100.0) * (cur - old) / old)
+    def growth(name):
+        old = F.when(follows, F.lag(name).over(by_year))
+        return F.when(old != 0, F.lit(100.0) * (F.col(name) - old) / old)
 
-    return joined.select(
+    return yoy.select(
         "year", "product", "total_litres", "total_amount",
-        growth(F.col("total_litres"), F.col("_pl")).alias("litres_growth_pct"),
-        growth(F.col("total_amount"), F.col("_pa")).alias("amount_growth_pct"),
+        growth("total_litres").alias("litres_growth_pct"),
+        growth("total_amount").alias("amount_growth_pct"),
     )
 
 
@@ -135,13 +135,23 @@ def expired_coupons_by_company(expired: DataFrame) -> DataFrame:
                  F.min("activation_date").alias("oldest_activation")))
 
 
-def discount_by_company_month(discounted: DataFrame) -> DataFrame:
-    """Monthly discount, amount and litres per company name over discounted sales."""
-    return (discounted.groupBy(month_start("created_at").alias("month"), "name")
-            .agg(F.count(F.lit(1)).alias("transactions"),
-                 _zero_if_null(exact_resum("discount", AMOUNT_SCALE)).alias("total_discount"),
-                 _zero_if_null(exact_resum("amount", AMOUNT_SCALE)).alias("total_amount"),
-                 _zero_if_null(exact_resum("litres", LITRES_SCALE)).alias("total_litres")))
+def discount_by_company_month(discounted: DataFrame, company: DataFrame) -> DataFrame:
+    """Monthly discount, amount and litres per company name over discounted card rows.
+
+    ``discounted`` is in source units, as ``reports.discounted_rows`` gives it.
+    Rows are summed per company id first, so the join sees one row per month
+    and company; sales without a known company count under a NULL name.
+    """
+    per_id = (discounted.groupBy(month_start("created_at").alias("month"), "company_id")
+              .agg(F.count(F.lit(1)).alias("_rows"), F.sum("discount").alias("_discount"),
+                   F.sum("amount").alias("_amount"), F.sum("litres").alias("_litres")))
+    names = company.select(F.col("id").alias("_id"), "name")
+    return (per_id.join(names, per_id["company_id"] == names["_id"], "left")
+            .groupBy("month", "name")
+            .agg(F.sum("_rows").alias("transactions"),
+                 _zero_if_null(cents_to_units(F.sum("_discount"))).alias("total_discount"),
+                 _zero_if_null(cents_to_units(F.sum("_amount"))).alias("total_amount"),
+                 _zero_if_null(decimal_sum("_litres")).alias("total_litres")))
 
 
 def company_fuel_monthly(company_fuel: DataFrame) -> DataFrame:

@@ -22,6 +22,9 @@ from forecourt.sources.report_csv import read_report_csv
 _CHANNEL_REPORTS = {"Coupon": "coupon_sales", "Card": "card_sales", "Cash": "cash_sales",
                     "Swipe": "swipe_sales"}
 
+#: The reports that the dashboard reads.
+REPORTS = (*_CHANNEL_REPORTS.values(), "company_fuel_report")
+
 SUMMARY_SCHEMA = T.StructType([
     T.StructField("start_date", T.DateType()),
     T.StructField("end_date", T.DateType()),
@@ -50,7 +53,8 @@ def refresh(spark: SparkSession, extract_base: str, out_base: str, as_of: dt.dat
     sale through ``as_of``.
     """
     paths = published_reports(spark, extract_base)
-    channels = load_channels(spark, paths)
+    # Each table below reads the channels again; keep the parsed rows.
+    channels = {label: df.persist() for label, df in load_channels(spark, paths).items()}
     company = read_report_csv(spark, paths["company_fuel_report"], "company_fuel_report")
     bounds = dashboard.sales_date_bounds(channels, as_of).collect()[0]
     start = start or bounds["start_date"]
@@ -68,6 +72,8 @@ def refresh(spark: SparkSession, extract_base: str, out_base: str, as_of: dt.dat
     run_id, folder = start_run(out_base)
     for name, df in tables.items():
         df.write.mode("errorifexists").parquet(f"{folder}/{name}")
+    for df in channels.values():
+        df.unpersist()
     publish(spark, out_base, run_id, {"start": start.isoformat(), "end": end.isoformat()})
     kpi = spark.read.parquet(f"{folder}/sales_kpis").collect()[0]
 

@@ -11,6 +11,7 @@ reports do not leave the cluster idle while a large one runs.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -94,8 +95,9 @@ def _counts_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
 
 def run_extract(spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.date | str | None,
                 out_base: str, parallelism: int = 4, stop_after: int | None = None,
-                built: dict[str, DataFrame] | None = None) -> DataFrame:
-    """Build, write and publish all eleven reports; returns ``(report, rows)``.
+                built: dict[str, DataFrame] | None = None,
+                stems: Sequence[str] = REPORT_STEMS) -> DataFrame:
+    """Build, write and publish the reports ``stems``; returns ``(report, rows)``.
 
     Row counts are read back from the written files.  ``stop_after`` stops
     the run, as a crash would, after that many reports are written and
@@ -111,7 +113,6 @@ def run_extract(spark: SparkSession, tables: dict[str, DataFrame], as_of: dt.dat
         write_report_csv(built[stem], path)
         return stem, read_report_csv(spark, path, stem).count()
 
-    stems = list(REPORT_STEMS)
     if stop_after is not None:
         for stem in stems[:stop_after]:
             write(stem)
@@ -127,7 +128,8 @@ def published_reports(spark: SparkSession, out_base: str) -> dict[str, str]:
     manifest = latest(spark, out_base)
     if manifest is None:
         raise FileNotFoundError(f"no published extract under {out_base}")
-    return {stem: report_path(manifest["folder"], stem) for stem in REPORT_STEMS}
+    return {stem: report_path(manifest["folder"], stem) for stem in REPORT_STEMS
+            if stem in manifest["rows"]}
 
 
 def read_published_counts(spark: SparkSession, out_base: str) -> DataFrame:

@@ -124,7 +124,11 @@ def _ranged_channels(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]
 
 def sales_date_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Default dashboard range: earliest sale in any channel through :data:`AS_OF`."""
-    return dashboard.sales_date_bounds(_channels(spark, data_dir), AS_OF)
+    t = _t(spark, data_dir, "coupon_transaction", "card_transaction", "cash_sale",
+           "swipe_transaction")
+    dates = dashboard.channel_sale_dates(t["coupon_transaction"], t["card_transaction"],
+                                         t["cash_sale"], t["swipe_transaction"], AS_OF)
+    return dashboard.sales_date_bounds(dates, AS_OF)
 
 
 def sales_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -214,10 +218,9 @@ def expired_coupons_by_company(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def discount_by_company_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly discount per company over discounted card sales."""
-    t = _t(spark, data_dir, "card_transaction", "company", "card_customer")
-    rows = reports.discounted_transactions(t["card_transaction"], t["company"],
-                                           t["card_customer"], AS_OF, ordered=False)
-    return rollups.discount_by_company_month(rows)
+    t = _t(spark, data_dir, "card_transaction", "company")
+    return rollups.discount_by_company_month(reports.discounted_rows(t["card_transaction"], AS_OF),
+                                             t["company"])
 
 
 def company_fuel_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -486,9 +489,10 @@ def report_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extract the reports, then load the dashboard from the saved files."""
+    """Extract the reports the dashboard shows, then load it from the saved files."""
     base = _extract_base(spark, data_dir, "extract_dashboard")
-    extract.run_extract(spark, extract.load_sources(spark, data_dir), AS_OF, base)
+    extract.run_extract(spark, extract.load_sources(spark, data_dir), AS_OF, base,
+                        stems=dashboard_refresh_plan.REPORTS)
     return dashboard_refresh_plan.refresh(spark, base, _extract_base(spark, data_dir, "dashboard"),
                                           AS_OF)
 

@@ -60,3 +60,11 @@ def test_rows_without_ids_are_spread_in_shuffled_joins(spark, sf001):
 def test_aggregates_combine_before_the_shuffle(spark, sf001):
     plan = _plan(jobs.company_fuel(spark, sf001))
     assert plan.count("HashAggregate") >= 2 and "partial_sum" in plan
+
+
+def test_each_table_is_scanned_once(spark, sf001):
+    """Reports that need one pass over a table do not read it again."""
+    for job, scans in ((jobs.suspected_double_postings, 1), (jobs.fuel_sales_yoy_growth, 4),
+                       (jobs.sales_date_bounds, 4), (jobs.discount_by_company_month, 2)):
+        lines = _plan(job(spark, sf001)).splitlines()
+        assert sum(line.startswith("Location:") for line in lines) == scans, job.__name__
