@@ -42,7 +42,7 @@ ENTITY = re.compile(
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?![\w-]))"
     rf"|\b(?:{'|'.join(TITLES)})\b\.? (?P<name>[^\W\d_a-zà-ÿ][^\W\d_]+(?: [^\W\d_a-zà-ÿ][^\W\d_]+)?)")
 #: Every entity has one of these, so texts without them need no search.
-TRIGGER = re.compile(rf"[0-9@]|\b(?:{'|'.join(TITLES)})\b|(?i:password|passwd|secret|token|key)")
+TRIGGER = re.compile(rf"[\d@]|\b(?:{'|'.join(TITLES)})\b|AKIA|gh[a-z]_|sk-|xox[a-z]-|(?i:password|passwd|pwd|secret|token|key)")
 
 
 def luhn(digits: str) -> int:
