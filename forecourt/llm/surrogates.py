@@ -7,8 +7,10 @@ consonants of the same script and case.  How far a character moves within its
 class depends on the key and on the characters before it, so the replacement
 can be undone with the key only, two different values never get the same
 surrogate, and one value gets the same surrogate in every document, however it
-is spaced or capitalised.  Names keep their title and last letter, which carry
-the gender; card numbers keep a right or wrong check digit; phone numbers keep
+is spaced or capitalised.  Each word of a name is replaced by itself, after a
+title and wherever else the document has it, so a person stays the same person
+with or without title or first name.  Names keep their title and each word's last
+letter, which carry the gender; card numbers keep a right or wrong check digit; phone numbers keep
 their country code.  Surrogate addresses end in the reserved ``.example``.
 
 Within a document it is checked that no surrogate equals another value found
@@ -31,6 +33,11 @@ PLACE = {c: (group, i) for group in CLASSES for i, c in enumerate(group)}
 HEX_PLACE = {c: (group, i) for group in ("0123456789", "abcdef") for i, c in enumerate(group)}
 
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Don Doña Господин Госпожа".split()
+#: A letter that is not in lower case.
+CAPITAL = rf"[^\W\d_{''.join(c for c in map(chr, range(0x600)) if c.islower())}]"
+NAME_WORD = rf"(?:{CAPITAL}['’])?{CAPITAL}[^\W\d_]+"
+#: What may stand before a word of a name: initials and particles.
+LEADING = rf"(?:{CAPITAL}\. ?|(?:van|von|vom|zu|zum|de|del|della|der|den|di|da|do|dos|du|la|le|bin|ibn|al|el|ter|ten) )*"
 ENTITY = re.compile(
     r"(?P<email>(?<![\w.+-])[\w+-]+(?:\.[\w+-]+)*+@[\w-]+(?:\.[\w-]+)+)"
     r"|(?P<secret>(?<![\w-])(?:AKIA[0-9A-Z]{12,}|gh[a-z]_\w{20,}|sk-[\w-]{16,}|xox[a-z]-[\w-]{10,}))"
@@ -40,7 +47,9 @@ ENTITY = re.compile(
     r"|(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?![\w-]))"
-    rf"|\b(?:{'|'.join(TITLES)})\b\.? (?P<name>[^\W\d_a-zà-ÿ][^\W\d_]+(?: [^\W\d_a-zà-ÿ][^\W\d_]+)?)")
+    rf"|\b(?:(?:{'|'.join(TITLES)})\b\.? )+(?P<name>{LEADING}{NAME_WORD}(?:[ -]{LEADING}{NAME_WORD})*)")
+#: The parts of a name that are replaced: its capitalised words and initials.
+NAME_PART = re.compile(rf"(?<![^\W\d_]){CAPITAL}[^\W\d_]*+(?!['’]{CAPITAL})")
 #: Every entity has one of these, so texts without them need no search.
 TRIGGER = re.compile(rf"[\d@]|\b(?:{'|'.join(TITLES)})\b|AKIA|gh[a-z]_|sk-|xox[a-z]-|(?i:password|passwd|pwd|secret|token|key)")
 
@@ -81,7 +90,7 @@ def surrogate(value: str, kind: str, key: bytes) -> str:
     if kind == "iban":
         return substitute(value, key, kind, frozenset((0, 1)))
     if kind == "name":
-        return substitute(value, key, kind, frozenset(m.end() - 1 for m in re.finditer(r"\w+", value)))
+        return substitute(value, key, kind, frozenset((len(value) - 1,)) if len(value) > 1 else frozenset())
     moved = substitute(value, key, kind)
     if kind == "card":
         digits, fresh = re.sub(r"\D", "", value), re.sub(r"\D", "", moved)
@@ -91,28 +100,49 @@ def surrogate(value: str, kind: str, key: bytes) -> str:
 
 
 def entities(text: str) -> Iterator[tuple[str, int, int]]:
-    """Kind, start and end of each value; number groups count as phones from 9 to 15 digits on."""
+    """Kind, start and end of each value in order; number groups count as phones from 9 to 15 digits on.
+
+    Words of a name found after a title count as names in the rest of the text, too.
+    """
     if not TRIGGER.search(text):
         return
+    values = []
     for found in ENTITY.finditer(text):
         kind = found.lastgroup
         start, end = found.span(kind)
         if kind != "phone" or 9 <= sum(c.isdigit() for c in found[kind]) <= 15:
-            yield ("secret" if kind == "assigned" else kind), start, end
+            values.append(("secret" if kind == "assigned" else kind, start, end))
+    words = {word for kind, start, end in values if kind == "name"
+             for word in NAME_PART.findall(text[start:end]) if len(word) > 1}
+    known = sorted({form for word in words for form in (word, word.upper(), word.capitalize())}, key=lambda w: (-len(w), w))
+    again = re.compile(rf"(?<![^\W\d_])(?:{'|'.join(known)})(?![^\W\d_])(?:[ -](?:{'|'.join(known)})(?![^\W\d_]))*") if known else None
+    at = 0
+    for kind, start, end in [*values, ("", len(text), len(text))]:
+        if again:
+            yield from (("name", *found.span()) for found in again.finditer(text, at, start))
+        if kind:
+            yield kind, start, end
+        at = end
 
 
 def replace_entities(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with surrogates, and the kinds found in order."""
     found = list(entities(text))
-    originals = {text[a:b] for _, a, b in found}
-    out, kinds, at = [], [], 0
-    for kind, start, end in found:
-        value = fresh = text[start:end]
+    originals = {part for kind, a, b in found for part in (NAME_PART.findall(text[a:b]) if kind == "name" else [text[a:b]])}
+
+    def replaced(value: str, kind: str) -> str:
+        fresh = value
         for _ in range(8):
             fresh = surrogate(fresh, kind, key).removesuffix(".example" if kind == "email" else "\0")
             if fresh not in originals:
                 break
-        out += text[at:start], fresh + ".example" * (kind == "email" and fresh != value)
+        return fresh + ".example" * (kind == "email" and fresh != value)
+
+    out, kinds, at = [], [], 0
+    for kind, start, end in found:
+        value = text[start:end]
+        out += text[at:start], (NAME_PART.sub(lambda part: replaced(part[0], "name"), value) if kind == "name"
+                                else replaced(value, kind))
         kinds.append(kind)
         at = end
     return "".join(out) + text[at:], kinds
