@@ -137,7 +137,7 @@ class PassageFinder:
         """Window starts by item, for items that share as many runs of words as a copy must."""
         key = run_keys(code)
         at = np.flatnonzero(self.common[key >> np.uint64(42)])
-        if len(at) < MIN_WORDS - RUN + 1:
+        if len(at) < self.needed.min():
             return {}
         low, high = (np.searchsorted(self.keys, key[at], side) for side in ("left", "right"))
         times = high - low
