@@ -8,7 +8,8 @@ Both avoid one-task windows over raw rows.  Double postings are looked for
 within (sale key, hour) partitions, with the rows of the previous hour's last
 minutes copied in, so a sale key holding a large share of the rows is still
 split by hour, in one shuffle.  Arrival lateness uses a running maximum computed per block of ids,
-with the maxima of earlier blocks carried in from a small per-block table.
+with the maxima of earlier blocks carried in from a small per-block table, and
+into that from one row per group of blocks.
 """
 
 from __future__ import annotations
@@ -72,7 +73,7 @@ def suspected_double_postings(card_transaction: DataFrame, gap_seconds: int = 12
     )
 
 
-def late_arrivals(card_transaction: DataFrame, block_size: int = 100_000) -> DataFrame:
+def late_arrivals(card_transaction: DataFrame, block_size: int = 100_000, group_size: int = 1000) -> DataFrame:
     """Per sale day: rows, rows that arrived a day or more late, and the worst lateness.
 
     Ids are issued in arrival order.  A row's lateness is the number of
@@ -83,9 +84,15 @@ def late_arrivals(card_transaction: DataFrame, block_size: int = 100_000) -> Dat
             .select("id", F.to_date("created_at").alias("sale_day"),
                     F.floor(F.col("id") / F.lit(block_size)).alias("_block")))
     blocks = rows.groupBy("_block").agg(F.max("sale_day").alias("_block_max"))
-    # One row per block of ids: the latest sale day of all earlier blocks.
-    bw = Window.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    carry = blocks.select("_block", F.max("_block_max").over(bw).alias("_before"))
+    # One row per block of ids: the latest sale day of all earlier blocks, those of its
+    # group of ``group_size`` blocks and those of earlier groups.
+    blocks = blocks.withColumn("_group", F.floor(F.col("_block") / F.lit(group_size)))
+    gw = Window.orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
+    groups = (blocks.groupBy("_group").agg(F.max("_block_max").alias("_group_max"))
+              .select("_group", F.max("_group_max").over(gw).alias("_groups_before")))
+    bw = Window.partitionBy("_group").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carry = (blocks.withColumn("_group_before", F.max("_block_max").over(bw)).join(groups, "_group")
+             .select("_block", F.greatest("_group_before", "_groups_before").alias("_before")))
     iw = Window.partitionBy("_block").orderBy("id").rowsBetween(Window.unboundedPreceding, -1)
     inside = rows.withColumn("_seen", F.max("sale_day").over(iw))
     seen = inside.join(broadcast_checked(carry), "_block", "left").withColumn(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import collections
 import datetime as dt
+import random
 from decimal import Decimal
 
 import pytest
@@ -42,6 +44,19 @@ def test_double_posting_across_an_hour_boundary(spark):
     assert got[5]["original_id"] == 4
 
 
+def test_late_arrivals_across_groups_of_blocks(spark):
+    chance = random.Random(3)
+    days = [dt.datetime(2025, 1, 1 + chance.randrange(max(1, i // 4), i // 2 + 2), 12) for i in range(50)]
+    df = spark.createDataFrame(list(enumerate(days)), "id bigint, created_at timestamp_ntz")
+    want = collections.defaultdict(lambda: [0, 0, 0])
+    for i, day in enumerate(days):
+        late = max(0, (max(days[:i], default=day) - day).days)
+        row = want[day.date()]
+        row[:] = row[0] + 1, row[1] + (late > 0), max(row[2], late)
+    got = quality.late_arrivals(df, block_size=2, group_size=3).collect()
+    assert {r["sale_day"]: [r["rows"], r["late_rows"], r["max_days_late"]] for r in got} == want
+
+
 def test_late_arrivals_across_blocks(spark):
     day = dt.datetime(2025, 1, 10, 12)
     rows = [(1, day), (2, day + dt.timedelta(days=3)), (3, day), (4, day + dt.timedelta(days=1))]
