@@ -1,6 +1,6 @@
 """The operators applied to a folder of tables: one ``(spark, data_dir)`` job each.
 
-``data_dir`` holds ``documents``, ``labels``, ``pages`` and ``benchmark`` as
+``data_dir`` holds ``documents``, ``labels``, ``pages``, ``benchmark`` and ``embeddings`` as
 ``<table>.parquet``.  Every job covers its whole table.
 """
 
@@ -11,10 +11,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.llm.centroids import cluster_vectors
 from forecourt.llm.decontaminate import find_passages
 from forecourt.llm.html_text import extract_main_text
 from forecourt.llm.language_model import score_documents
 from forecourt.llm.line_dedup import dedup_lines
+from forecourt.llm.ngram_join import similar_documents
 from forecourt.llm.packing import pack_documents
 from forecourt.llm.quality import COUNTS, apply_quality_rules
 from forecourt.llm.simhash import near_duplicates
@@ -78,3 +80,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document with personal data replaced; the key comes from ``SURROGATE_KEY``."""
     return replace_personal_data(table(spark, data_dir, "documents"), os.environ.get("SURROGATE_KEY", "development"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of every complete embedding, with the distances summed."""
+    return cluster_vectors(table(spark, data_dir, "embeddings"))
+
+
+def documents_sharing_ngrams(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their four-word shingles."""
+    return similar_documents(table(spark, data_dir, "documents"), n=4, percent=85)
