@@ -8,7 +8,8 @@ cannot reach the similarity:
 * length: the smaller set has at least ``percent`` % of the larger one's n-grams;
 * position: the n-grams left after the shared one must suffice for the overlap;
 * suffix: n-grams are counted in ranges of their hash; where two sets differ in
-  these counts, they differ in at least as many n-grams.
+  these counts, they differ in at least as many n-grams.  First comes a fixed number of
+  ranges, then one that grows with the set.
 
 What is left is verified once per pair on the whole sets.
 
@@ -59,18 +60,33 @@ def ngram_set(text: bytes | None, n: int) -> np.ndarray:
     return np.unique(grams * MIX)
 
 
+def many_ranges(grams: np.ndarray) -> bytes:
+    """Counts of n-grams in ranges that hold two to four of them on average."""
+    bits = max(1, len(grams) // 4).bit_length()
+    return np.bincount(grams >> np.uint64(64 - bits), minlength=1 << bits).astype("<u2").tobytes()
+
+
+def may_be_alike(a: bytes, b: bytes, percent: int) -> bool:
+    """The suffix filter on :func:`many_ranges` of two sets."""
+    few, many = sorted((np.frombuffer(x, "<u2").astype(np.int64) for x in (a, b)), key=len)
+    apart = np.abs(few - many.reshape(len(few), -1).sum(axis=1)).sum()
+    return bool(apart * (100 + percent) <= (few.sum() + many.sum()) * (100 - percent))
+
+
 def _addressed(docs: DataFrame) -> DataFrame:
     """Each text with a hash of it, by which it can be found again."""
     return docs.select(F.xxhash64("text").alias("address"), F.col("text").cast("binary").alias("text"))
 
 
 def measured_sets(docs: DataFrame, n: int) -> DataFrame:
-    """Per row of ``docs`` its set's size, hash and counts in ranges; and n-gram counts per bucket.
+    """Per row of ``docs`` its set's size, hash and counts in few and in many ranges; and n-gram counts per bucket.
 
     Rows with a ``bucket`` hold the number of n-grams that a task found in it,
     the other rows stand for one document each.
     """
 
+    names = ["doc_id", "address", "size", "node", "ranges", "many_ranges", "bucket"]
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals = np.zeros(1 << BUCKET_BITS, np.int64)
         for batch in batches:
@@ -83,17 +99,16 @@ def measured_sets(docs: DataFrame, n: int) -> DataFrame:
                 yield pa.record_batch([
                     part.column("doc_id"), part.column("address"), pa.array(map(len, sets), pa.int64()),
                     pa.array([xxh64_intdigest(s.tobytes()) - (1 << 63) if len(s) else None for s in sets], pa.int64()),
-                    pa.array(ranges, pa.binary()), pa.nulls(len(sets), pa.int32())],
-                    ["doc_id", "address", "size", "node", "ranges", "bucket"])
+                    pa.array(ranges, pa.binary()), pa.array(map(many_ranges, sets), pa.binary()), pa.nulls(len(sets), pa.int32())],
+                    names)
         found = np.flatnonzero(totals)
-        none = pa.nulls(len(found), pa.int64())
-        yield pa.record_batch([none, none, pa.array(totals[found]), none, pa.nulls(len(found), pa.binary()),
-                               pa.array(found.astype(np.int32))],
-                              ["doc_id", "address", "size", "node", "ranges", "bucket"])
+        none, empty = pa.nulls(len(found), pa.int64()), pa.nulls(len(found), pa.binary())
+        yield pa.record_batch([none, none, pa.array(totals[found]), none, empty, empty, pa.array(found.astype(np.int32))],
+                              names)
 
     rows = docs.select(F.col("doc_id").cast("long"), F.xxhash64("text").alias("address"), F.col("text").cast("binary"))
     return written(rows.mapInArrow(
-        read, "doc_id long, address long, size long, node long, ranges binary, bucket int"))
+        read, "doc_id long, address long, size long, node long, ranges binary, many_ranges binary, bucket int"))
 
 
 def bucket_ranks(measured: DataFrame) -> np.ndarray:
@@ -158,7 +173,13 @@ def _counts(column: pd.Series) -> np.ndarray:
 
 def verified_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, n: int, percent: int) -> DataFrame:
     """Those of the distinct ``pairs`` (``a``, ``b``) whose whole sets are alike enough."""
-    pairs = written(pairs)
+    @F.pandas_udf("boolean")
+    def alike(a: pd.Series, b: pd.Series) -> pd.Series:
+        return pd.Series([may_be_alike(x, y, percent) for x, y in zip(a, b, strict=True)], dtype=bool)
+
+    counts = nodes.select("node", "many_ranges")
+    pairs = written(pairs.join(counts.toDF("a", "ranges"), "a").join(counts.toDF("b", "other"), "b")
+                    .where(alike("ranges", "other")).select("a", "b"))
     wanted = nodes.join(pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct(), "node").select(
         "address", "node")
 
@@ -172,7 +193,8 @@ def verified_links(docs: DataFrame, nodes: DataFrame, pairs: DataFrame, n: int,
     texts = _addressed(docs).join(broadcast_checked(wanted, 1_000_000), "address")
     sets = written(texts.select("node", "text").dropDuplicates(["node"]).mapInArrow(read, "node long, grams array<long>"))
     shared = F.size(F.array_intersect("grams", "other"))
-    return written(pairs.join(sets.withColumnRenamed("node", "a"), "a").join(sets.toDF("b", "other"), "b")
+    others = sets.join(pairs.select(F.col("b").alias("node")).distinct(), "node", "left_semi").toDF("b", "other")
+    return written(pairs.join(sets.withColumnRenamed("node", "a"), "a").join(others, "b")
                    .where(shared * (100 + percent) >= (F.size("grams") + F.size("other")) * percent).select("a", "b"))
 
 
@@ -184,7 +206,8 @@ def links_to_firsts(shared: DataFrame, nodes: DataFrame, percent: int) -> DataFr
         return pd.Series(_differ_little(_counts(a), _counts(b), sizes.to_numpy(np.int64), percent))
 
     first = F.col("first")
-    pairs = (shared.where(F.col("node") != first.node)
+    firsts = shared.groupBy("key").agg(F.min(F.struct("place", "size", "node")).alias("first"))
+    pairs = (shared.join(firsts, "key").where(F.col("node") != first.node)
              .where(may_link(F.col("size"), F.col("place"), first.size, first.place, percent))
              .select(F.col("node").alias("a"), first.node.alias("b"), (F.col("size") + first.size).alias("sizes")).distinct())
     counts = nodes.select("node", "ranges")
@@ -263,16 +286,15 @@ def similar_documents(docs: DataFrame, n: int = 4, percent: int = 85) -> DataFra
     measured = measured_sets(docs, n)
     sets = measured.where("bucket is null")
     nodes = written(sets.where("node is not null").groupBy("node").agg(
-        F.min("address").alias("address"), F.first("ranges").alias("ranges")))
+        F.min("address").alias("address"), F.first("ranges").alias("ranges"), F.first("many_ranges").alias("many_ranges")))
     keys = written(prefixes(docs, n, percent, bucket_ranks(measured)))
-    several = (keys.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high"),
-                                       F.min(F.struct("place", "size", "node")).alias("first"))
-               .where("low <> high").select("key", "first"))
-    shared = written(keys.join(several, "key").distinct())
+    # Most keys occur once; bare keys are enough to find that out.  Copies read by different tasks give equal rows.
+    repeated = keys.groupBy("key").count().where("count > 1").select("key")
+    shared = written(keys.join(repeated.hint("merge"), "key", "left_semi").distinct())
 
     links = verified_links(docs, nodes, links_to_firsts(shared, nodes, percent), n, percent)
     groups = written(connected_components(links))
-    grouped = (shared.drop("first").join(groups, "node", "left")
+    grouped = (shared.join(groups, "node", "left")
                .withColumn("group", F.coalesce("component", "node")).drop("component"))
     mixed = (grouped.groupBy("key").agg(F.min("group").alias("low"), F.max("group").alias("high"),
                                         F.count("*").alias("many")).where("low <> high").select("key", "many"))
