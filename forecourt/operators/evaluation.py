@@ -7,7 +7,7 @@ the prediction.  A 0/0 ratio gives 0.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -93,3 +93,35 @@ def classification_report(scored: DataFrame, label: str = "is_fraud",
     )).alias("x")).select("x.*")
     return classes.unionByName(rows.select(
         "label", "precision", "recall", "f1", F.col("support").cast(T.LongType())))
+
+
+def threshold_table(scored: DataFrame, label: str = "is_fraud", probability: str = "probability",
+                    steps: int = 100) -> DataFrame:
+    """How many frauds and false alarms are flagged at each threshold ``0, 1 / steps, ...``; one row each.
+
+    A row is flagged when its probability is above the threshold.  Rows are counted once, by the
+    number of thresholds they are above; the table adds these counts up from the highest.
+    """
+    p = F.col(probability)
+    near = F.floor(p * steps)
+    # The product may be rounded across a threshold, so the three nearest ones are compared.
+    above = near - 1 + sum((p > (near + i) / F.lit(float(steps))).cast("long") for i in (-1, 0, 1))
+    found = (scored.where(p.isNotNull() & F.col(label).isNotNull())
+             .groupBy(F.greatest(F.lit(0), F.least(F.lit(steps), above)).alias("level"))
+             .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col(label).cast("long")).alias("frauds")))
+    none = scored.sparkSession.range(steps + 1).select(
+        F.col("id").alias("level"), F.lit(0).cast("long").alias("rows"), F.lit(0).cast("long").alias("frauds"))
+    levels = found.unionByName(none).groupBy("level").agg(F.sum("rows").alias("rows"), F.sum("frauds").alias("frauds"))
+    down = Window.orderBy(F.desc("level"))  # over one row per threshold
+    sums = levels.select(
+        "level", F.sum("rows").over(down).alias("flagged"), F.sum("frauds").over(down).alias("caught"),
+        F.sum("frauds").over(Window.partitionBy()).alias("all"))
+
+    def share(a, b):
+        return F.coalesce(F.try_divide(a, b), F.lit(0.0))
+
+    rated = sums.where("level > 0").select(
+        ((F.col("level") - 1) / F.lit(float(steps))).alias("threshold"), "flagged", "caught",
+        (F.col("flagged") - F.col("caught")).alias("false_alarms"),
+        share(F.col("caught"), F.col("flagged")).alias("precision"), share(F.col("caught"), F.col("all")).alias("recall"))
+    return rated.withColumn("f1", share(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))

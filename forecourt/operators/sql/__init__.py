@@ -6,7 +6,7 @@ of an upstream query (``coupon_sales``, ``fuel_sales``, ...); the loader
 puts those upstream queries in front as common table expressions, in the
 order of :data:`UPSTREAM`.  The tests run the result with DuckDB and compare
 it with the Spark jobs.  Parameters are written ``$as_of``, ``$lo``
-(``as_of`` minus 300 days), ``$start`` and ``$end``.
+(``as_of`` minus 300 days, or what :data:`LOOK_BACK_DAYS` says), ``$start`` and ``$end``.
 """
 
 from __future__ import annotations
@@ -25,6 +25,10 @@ UPSTREAM = (
 )
 
 
+# Days before ``as_of`` that a query covers, where they are not 300.
+LOOK_BACK_DAYS = {"sales_history": 1800}
+
+
 def available() -> list[str]:
     """Names of the queries that have reference SQL."""
     return sorted(p.name[:-4] for p in resources.files(__package__).iterdir()
@@ -36,8 +40,9 @@ def _text(name: str) -> str:
 
 
 def reference_sql(name: str, as_of: dt.date, start: dt.date | None = None,
-                  end: dt.date | None = None, look_back_days: int = 300) -> str:
+                  end: dt.date | None = None, look_back_days: int | None = None) -> str:
     """The reference SQL of ``name``, with upstream queries and parameters filled in."""
+    look_back_days = look_back_days or LOOK_BACK_DAYS.get(name, 300)
     have = set(available())
     prior = [p for p in (UPSTREAM[:UPSTREAM.index(name)] if name in UPSTREAM else UPSTREAM)
              if p in have]

@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from forecourt.functions.dates import DEFAULT_LOOK_BACK_DAYS
 from forecourt.operators import (
+    card_history,
     dashboard,
     evaluation,
     features,
@@ -24,12 +26,15 @@ from forecourt.operators import (
     reports,
     rollups,
     sketches,
+    stations,
 )
 from forecourt.plans import dashboard_refresh as dashboard_refresh_plan
 from forecourt.plans import extract
 from forecourt.plans import fraud_study as fraud_study_plan
+from forecourt.plans import sales_history as sales_history_plan
+from forecourt.plans import source_checks as source_checks_plan
 from forecourt.plans.publish import latest, publish, start_run, write_published_table
-from forecourt.session import data_tag, shared_path, shared_root
+from forecourt.session import data_tag, new_run_id, shared_path, shared_root
 from forecourt.sources.files import content_tag, is_dir
 from forecourt.sources.rows import table_from_rows
 from forecourt.sources.tables import load_tables, read_table
@@ -242,6 +247,40 @@ def card_customer_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollups.card_customer_spend(t["card_transaction"], t["card_customer"], AS_OF)
 
 
+def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One entry per station name with its id, spellings and sources."""
+    return stations.station_directory(_t(spark, data_dir, *stations.STATION_COLUMNS))
+
+
+def stock_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tank stock change between readings against the litres sold."""
+    stock = reports.closing_stock(read_table(spark, data_dir, "site_stock"), AS_OF, ordered=False)
+    return stations.stock_vs_sales(stock, _fuel_sales(spark, data_dir), AS_OF)
+
+
+def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales with every subtotal by channel, station, product and month."""
+    return stations.sales_subtotals(_fuel_sales(spark, data_dir))
+
+
+def competitor_price_at_sale(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card and coupon fuel sales with the competitor price in force."""
+    t = _t(spark, data_dir, "card_transaction", "coupon_transaction", "price_comparisons")
+    return stations.competitor_price_at_sale(t["card_transaction"], t["coupon_transaction"], t["price_comparisons"])
+
+
+def sales_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new lasting sales table after six extract runs, 300 days apart, the last for :data:`AS_OF`."""
+    base = shared_path(spark, "sales_history", data_tag(data_dir), new_run_id())
+    t = _t(spark, data_dir, "coupon_transaction", "card_transaction", "cash_sale", "swipe_transaction")
+    for days in range(1500, -1, -300):
+        run_date = AS_OF - dt.timedelta(days=days)
+        sales = dashboard.fuel_sales(dashboard.sales_channels(
+            t["coupon_transaction"], t["card_transaction"], t["cash_sale"], t["swipe_transaction"], run_date))
+        sales_history_plan.replace_days(spark, base, sales, run_date - dt.timedelta(days=DEFAULT_LOOK_BACK_DAYS))
+    return sales_history_plan.read_history(spark, base, sales.schema)
+
+
 # --- fraud study -------------------------------------------------------------
 
 EXAMPLE_TRANSACTIONS = (
@@ -415,6 +454,20 @@ def score_example_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("row_no", "prediction", "status", "confidence")
 
 
+def fraud_threshold_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Frauds caught and false alarms of the chosen model at each probability threshold."""
+    study = _study(spark, data_dir)
+    return evaluation.threshold_table(models.predict(study.best, study.rows("test")))
+
+
+def card_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Card sales scored with the chosen model, on features from each card holder's history."""
+    study = _study(spark, data_dir)
+    gas = study.codes.where("value = 'gas'").first()
+    features_of = card_history.history_features(read_table(spark, data_dir, "card_transaction"))
+    return card_history.score_card_sales(features_of, study.best, gas["code"] if gas else -1)
+
+
 def _model_base(spark: SparkSession, data_dir: str) -> str:
     return shared_path(spark, "fraud_model", data_tag(data_dir), _fraud_tag(spark, data_dir))
 
@@ -575,3 +628,9 @@ def suspected_double_postings(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Card rows per sale day that arrived a day or more late."""
     return quality.late_arrivals(read_table(spark, data_dir, "card_transaction"))
+
+
+def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing values, unknown ids and repeated rows in the ten source tables; faulty rows are written out."""
+    return source_checks_plan.check_sources(spark, extract.load_sources(spark, data_dir),
+                                            _extract_base(spark, data_dir, "source_checks"))
