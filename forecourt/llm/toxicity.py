@@ -24,11 +24,14 @@ from zlib import crc32
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 1 << 20
+#: Texts scored at a time.
+ROWS = 500
 PREFIXES = (4, 5)
 WORD = re.compile(r"\w+")
 SCHEMA = "doc_id long, expected_severity double, toxic_probability double, grade int, toxic boolean"
@@ -223,10 +226,12 @@ def drop_toxic(docs: DataFrame, model: SeverityModel) -> DataFrame:
     """``docs`` without the documents that :func:`score_toxicity` calls toxic, all columns kept."""
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
-    @F.pandas_udf("boolean")
-    def toxic(texts: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    # Whole rows go through, so that none has to wait beside the Python worker.
+    def clean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scorer = Scorer(shared.value)
-        for batch in texts:
-            yield pd.Series(scorer.scores(batch) > scorer.limit)
+        for batch in batches:
+            for at in range(0, batch.num_rows, ROWS):
+                part = batch.slice(at, ROWS)
+                yield part.filter(pa.array(scorer.scores(part.column("text").to_pylist()) <= scorer.limit))
 
-    return docs.where(~toxic("text"))
+    return docs.mapInArrow(clean, docs.schema)
