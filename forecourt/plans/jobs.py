@@ -30,6 +30,7 @@ from forecourt.operators import (
 )
 from forecourt.plans import dashboard_refresh as dashboard_refresh_plan
 from forecourt.plans import extract
+from forecourt.plans import extract_changes as extract_changes_plan
 from forecourt.plans import fraud_study as fraud_study_plan
 from forecourt.plans import sales_history as sales_history_plan
 from forecourt.plans import source_checks as source_checks_plan
@@ -40,6 +41,7 @@ from forecourt.sources.rows import table_from_rows
 from forecourt.sources.tables import load_tables, read_table
 from forecourt.streaming import reports as stream_reports
 from forecourt.streaming import scoring as stream_scoring
+from forecourt.streaming import visits
 
 # Report date and dashboard range of the registered query entries.  The jobs
 # read them when they run, so a caller (such as the command line) may set them.
@@ -541,6 +543,12 @@ def report_csv_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
                                   _extract_base(spark, data_dir, "extract_round_trip"))
 
 
+def extract_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows added, removed and corrected since the extract of the day before, per report and day."""
+    return extract_changes_plan.extract_changes(spark, extract.load_sources(spark, data_dir), AS_OF,
+                                                _extract_base(spark, data_dir, "extract_changes"))
+
+
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extract the reports the dashboard shows, then load it from the saved files."""
     base = _extract_base(spark, data_dir, "extract_dashboard")
@@ -602,6 +610,12 @@ def streaming_station_hourly_litres(spark: SparkSession, data_dir: str) -> DataF
                          stream_reports.HOURLY_KEYS, "card_transaction")
 
 
+def streaming_card_visits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Station visits of each card, kept current from the card feed."""
+    slots = visits.visit_slots(stream_reports.read_feed(spark, data_dir, "card_transaction"))
+    return visits.join_visits(_keep_current(spark, data_dir, "card_visits", slots, visits.SLOT_KEYS, "card_transaction"))
+
+
 def streaming_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score arriving fraud-table rows with the saved model."""
     base = _model_base(spark, data_dir)
