@@ -163,11 +163,20 @@ _WORDS: dict[str, WordIds] = {}
 
 
 def word_tokenizer(tokenizer_file: str) -> Callable[[bytes], bytes]:
-    """Ids of a UTF-8 text.  What a worker process has looked up serves its later tasks too."""
+    """Ids of a UTF-8 text.  What a worker process has looked up serves its later tasks too.
+
+    Words are looked up in lower case, but for those that may hold a special token: ``<|end|>`` is one,
+    ``<|END|>`` is plain text.
+    """
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     known = _WORDS.setdefault(tokenizer_file, None) or WordIds(tokenizer_file)
     _WORDS[tokenizer_file] = known
-    return lambda text: b"".join(map(known.__getitem__, text.lower().split()))
+
+    def ids(text: bytes) -> bytes:
+        words = [w if b"<|" in w else w.lower() for w in text.split()] if b"<|" in text else text.lower().split()
+        return b"".join(map(known.__getitem__, words))
+
+    return ids
 
 
 def pack_documents(docs: DataFrame, tokenizer_file: str, capacity: int = 4096, end_id: int = 2) -> DataFrame:
