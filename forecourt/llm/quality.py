@@ -1,15 +1,15 @@
 """Quality rules whose cut-offs are chosen with a guarantee on labelled documents.
 
-Each rule rejects a document whose measure is above a cut-off.  The cut-offs
-are not set by hand: for every stratum (a language) and rule, the documents
-labelled good are a holdout on which a cut-off's false rejections are counted,
-and an exact binomial test tells whether the true rate can be above the risk
-that is allowed.  The strictest cut-off that passes is taken.  Cut-offs are
-tested from the most lenient one on, stopping at the first failure, so one
-stratum and rule needs no correction for the number of cut-offs tried; the
-error level is divided by the number of strata and rules, so that all chosen
-cut-offs keep to the risk together.  The allowed risk of a document is shared
-among the rules, because any of them can reject it.
+Fixed rules first reject texts that are very short or repeat themselves.  Of the others,
+a document is as bad as its worst measure, and one above its stratum's cut-off is rejected.  The
+cut-offs are not set by hand: for every stratum (a language), the documents that are labelled
+good and pass the fixed rules are a holdout on which a cut-off's false rejections are
+counted, and an exact binomial test tells whether the true rate can be above the risk that is
+allowed.  The strictest cut-off that passes is taken.  Cut-offs are tested from the most lenient one
+on, stopping at the first failure, so one stratum needs no correction for the number of
+cut-offs tried; the error level is divided by the number of strata, so that all chosen cut-offs
+keep to the risk together.  All measures share one cut-off, as a test for each would
+need several times as many labelled documents.
 """
 
 from __future__ import annotations
@@ -30,6 +30,7 @@ from forecourt.operators.joins import broadcast_checked
 #: Steps of a measure between 0 and 1; cut-offs are whole steps.
 STEPS = 200
 WINDOW = 8
+BASE_FAILED = "n_words < 20 or 100 * n_repeat_words > 30 * n_words"
 SYMBOLS = b"#*$%&|<>"
 SPACE = b" \t\n\r\x0b\x0c"
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
@@ -117,26 +118,24 @@ def strictest_cutoff(counts: dict[int, int], risk: float, level: float) -> int:
 
 
 def choose_cutoffs(measured: DataFrame, labels: DataFrame, risk: float = 0.01, error: float = 0.05) -> DataFrame:
-    """``(stratum, rule, cutoff)``: at most ``risk`` of good documents are rejected, with confidence ``1 - error``.
+    """``(stratum, cutoff)``: at most ``risk`` of good documents are rejected, with confidence ``1 - error``.
 
     ``labels`` has ``doc_id`` and ``quality`` (1: good).  All labelled
-    documents count.  They are reduced to counts per stratum, rule and step
+    documents that pass the fixed rules count.  They are reduced to counts per stratum and step
     first, and each stratum is then decided on its own from at most
-    ``STEPS + 1`` numbers a rule.  A stratum without labelled documents is
-    not in the result, and one with too few gets cut-offs that reject nothing.
+    ``STEPS + 1`` numbers.  A stratum without labelled documents is
+    not in the result, and one with too few gets a cut-off that rejects nothing.
     """
     good = labels.where("quality = 1 and doc_id is not null").select("doc_id").distinct()
-    rules = F.explode(F.create_map(*[x for name in MEASURES for x in (F.lit(name), F.col(name))])).alias("rule", "step")
-    counted = measured.join(good, "doc_id", "left_semi").select("stratum", rules).groupBy("stratum", "rule", "step").count()
-    counted = stored(counted)
+    counted = stored(measured.where(f"not ({BASE_FAILED})").join(good, "doc_id", "left_semi")
+                     .groupBy("stratum", F.greatest(*MEASURES).alias("step")).count())
     strata = max(1, counted.select("stratum").distinct().count())
 
     def decide(rows: pd.DataFrame) -> pd.DataFrame:
-        cutoff = strictest_cutoff(dict(zip(rows["step"], rows["count"], strict=True)),
-                                  risk / len(MEASURES), error / (strata * len(MEASURES)))
-        return pd.DataFrame({"stratum": rows["stratum"][:1], "rule": rows["rule"][:1], "cutoff": [cutoff]})
+        cutoff = strictest_cutoff(dict(zip(rows["step"], rows["count"], strict=True)), risk, error / strata)
+        return pd.DataFrame({"stratum": rows["stratum"][:1], "cutoff": [cutoff]})
 
-    return counted.groupBy("stratum", "rule").applyInPandas(decide, "stratum string, rule string, cutoff int")
+    return counted.groupBy("stratum").applyInPandas(decide, "stratum string, cutoff int")
 
 
 def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang",
@@ -144,19 +143,17 @@ def apply_quality_rules(docs: DataFrame, labels: DataFrame, stratum: str = "lang
     """Counts and verdict for every row of ``docs``.
 
     ``base_failed`` is true for fewer than 20 words, or more than 30 % of the
-    words in repeated runs.  ``kept`` is false for those and for documents
-    above a cut-off of :func:`choose_cutoffs` for their stratum; ``failed_rules``
-    names the rules.  Null and empty texts have no words and fail.  A stratum
+    words in repeated runs.  ``kept`` is false for those and for documents with a measure
+    above the cut-off of :func:`choose_cutoffs` for their stratum; ``failed_rules``
+    names these measures.  Null and empty texts have no words and fail.  A stratum
     without labels rejects by the fixed rules only.  Repeated rows are judged
     each for itself.
     """
     measured = stored(measure(docs, stratum))
-    cutoffs = (choose_cutoffs(measured, labels, risk, error)
-               .groupBy("stratum").agg(F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")))
-    failed = F.filter(F.array(*[F.when(F.col(name) > F.col("cutoffs")[name], F.lit(name)) for name in MEASURES]),
+    failed = F.filter(F.array(*[F.when(F.col(name) > F.col("cutoff"), F.lit(name)) for name in MEASURES]),
                       lambda rule: rule.isNotNull())
-    return (measured.join(broadcast_checked(cutoffs), "stratum", "left")
-            .withColumn("failed_rules", F.coalesce(failed, F.array().cast("array<string>")))
-            .withColumn("base_failed", F.expr("n_words < 20 or 100 * n_repeat_words > 30 * n_words"))
+    return (measured.join(broadcast_checked(choose_cutoffs(measured, labels, risk, error)), "stratum", "left")
+            .withColumn("failed_rules", failed)
+            .withColumn("base_failed", F.expr(BASE_FAILED))
             .withColumn("kept", ~F.col("base_failed") & (F.size("failed_rules") == 0))
             .select("doc_id", *COUNTS, "base_failed", "kept", "stratum", "failed_rules"))
