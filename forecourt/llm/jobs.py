@@ -7,6 +7,7 @@
 from __future__ import annotations
 
 import os
+import secrets
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -78,8 +79,12 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def documents_with_surrogates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document with personal data replaced; the key comes from ``SURROGATE_KEY``."""
-    return replace_personal_data(table(spark, data_dir, "documents"), os.environ.get("SURROGATE_KEY", "development"))
+    """Every document with personal data replaced.
+
+    The key comes from ``SURROGATE_KEY``.  Without it each run has a random one of its own, so its surrogates
+    agree with each other but not with those of other runs.
+    """
+    return replace_personal_data(table(spark, data_dir, "documents"), os.environ.get("SURROGATE_KEY") or secrets.token_hex())
 
 
 def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

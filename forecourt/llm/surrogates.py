@@ -8,19 +8,22 @@ class depends on the key and on the characters before it, so the replacement
 can be undone with the key only, two different values never get the same
 surrogate, and one value gets the same surrogate in every document, however it
 is spaced or capitalised.  Each word of a name is replaced by itself, after a
-title and wherever else the document has it, so a person stays the same person
-with or without title or first name.  Names keep their title and each word's last
-letter, which carry the gender; card numbers keep a right or wrong check digit; phone numbers keep
+title or a common first name and wherever else the document has it, so a person stays the same person
+with or without title or first name.  A common first name becomes another one of the same gender and
+script; other words of a name keep their last letter, which often shows the gender.  Card numbers keep a right or wrong check digit; phone numbers keep
 their country code.  Surrogate addresses end in the reserved ``.example``.
 
-Within a document it is checked that no surrogate equals another value found
-there; such a one is replaced again.
+Within a document it is checked that no surrogate equals a value found there or another
+surrogate; such a one is made anew in another way.  Where too few short values are left for
+that, surrogates may look like other values of the document, but two values never share one.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 from hashlib import blake2b
 
 import pandas as pd
@@ -33,6 +36,17 @@ PLACE = {c: (group, i) for group in CLASSES for i, c in enumerate(group)}
 HEX_PLACE = {c: (group, i) for group in ("0123456789", "abcdef") for i, c in enumerate(group)}
 
 TITLES = "Mr Mrs Ms Miss Dr Prof Herr Frau Monsieur Madame Mme Señor Señora Sr Sra Don Doña Господин Госпожа".split()
+#: Common first names that are hardly ever other words: women's and men's, in Latin and Cyrillic script.
+FIRST_NAMES = tuple(names.split() for names in (
+    "Alice Amélie Anna Barbara Camille Carmen Christine Claire Elena Elizabeth Emily Emma Helen Inés Isabel Jennifer Jessica "
+    "Julia Karen Katharina Laura Linda Lisa Lucía Margaret Maria María Marie Martina Mary Monika Nancy Olivia Patricia Petra "
+    "Sarah Sofia Sophie Susan Ursula",
+    "Andrew Anthony Antoine Bob Brian Carlos Charles Daniel David Edward François George Hans Henri James Jean John Jorge Joseph "
+    "José Jürgen Kenneth Klaus Luis Matthew Michael Michel Miguel Paul Pedro Peter Philippe Pierre Richard Robert Stefan Thomas "
+    "William Wolfgang",
+    "Анна Екатерина Елена Ирина Мария Наталья Ольга Светлана Татьяна",
+    "Алексей Андрей Владимир Дмитрий Иван Михаил Николай Павел Сергей"))
+FIRST_NAME = "|".join(name for names in FIRST_NAMES for name in names)
 #: A letter that is not in lower case.
 CAPITAL = rf"[^\W\d_{''.join(c for c in map(chr, range(0x600)) if c.islower())}]"
 NAME_WORD = rf"(?:{CAPITAL}['’])?{CAPITAL}[^\W\d_]+"
@@ -46,12 +60,16 @@ ENTITY = re.compile(
     r"|(?P<ip>(?<![\w.])(?:(?:25[0-5]|2[0-4]\d|1?\d?\d)\.){3}(?:25[0-5]|2[0-4]\d|1?\d?\d)(?!\.?\w))"
     r"|(?P<card>(?<![\w.-])\d(?:[ -]?\d){12,18}(?![\w-]))"
     r"|(?P<ssn>(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-]))"
+    r"|(?P<date>(?<![\w.])(?:(?:19|20)\d\d(?P<sep>[-./])(?:0?[1-9]|1[0-2])(?P=sep)(?:0?[1-9]|[12]\d|3[01])"
+    r"|(?:0?[1-9]|[12]\d|3[01])(?P<mark>[-./])(?:0?[1-9]|[12]\d|3[01])(?P=mark)(?:19|20)\d\d)(?!\d))"
     r"|(?P<phone>(?<![\w.])(?:\+\d{1,3}[ .-]?)?(?:\(\d{2,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?![\w-]))"
-    rf"|\b(?:(?:{'|'.join(TITLES)})\b\.? )+(?P<name>{LEADING}{NAME_WORD}(?:[ -]{LEADING}{NAME_WORD})*)")
+    rf"|\b(?:(?:{'|'.join(TITLES)})\b\.? )+(?P<name>{LEADING}{NAME_WORD}(?:[ -]{LEADING}{NAME_WORD})*)"
+    rf"|\b(?P<person>(?:{FIRST_NAME})(?:[ -]{LEADING}{NAME_WORD})+)")
+KINDS = tuple(name for name in ENTITY.groupindex if name not in ("sep", "mark"))
 #: The parts of a name that are replaced: its capitalised words and initials.
 NAME_PART = re.compile(rf"(?<![^\W\d_]){CAPITAL}[^\W\d_]*+(?!['’]{CAPITAL})")
 #: Every entity has one of these, so texts without them need no search.
-TRIGGER = re.compile(rf"[\d@]|\b(?:{'|'.join(TITLES)})\b|AKIA|gh[a-z]_|sk-|xox[a-z]-|(?i:password|passwd|pwd|secret|token|key)")
+TRIGGER = re.compile(rf"[\d@]|\b(?:{'|'.join(TITLES)}|{FIRST_NAME})\b|AKIA|gh[a-z]_|sk-|xox[a-z]-|(?i:password|passwd|pwd|secret|token|key)")
 
 
 def luhn(digits: str) -> int:
@@ -75,8 +93,22 @@ def substitute(value: str, key: bytes, kind: str, keep: frozenset[int] = frozens
     return "".join(out)
 
 
-def surrogate(value: str, kind: str, key: bytes) -> str:
-    """The replacement of one value; different values of a kind get different ones."""
+@lru_cache
+def next_first_names(key: bytes) -> dict[str, str]:
+    """Another first name of the same list for each, as the key orders them."""
+    found = {}
+    for names in FIRST_NAMES:
+        order = sorted(names, key=lambda name: blake2b(name.encode(), key=key, digest_size=8).digest())
+        found.update(zip(order, order[1:] + order[:1], strict=True))
+    return found
+
+
+def surrogate(value: str, kind: str, key: bytes, attempt: int = 0) -> str:
+    """The replacement of one value; different values of a kind get different ones by the same ``attempt``."""
+    if attempt:
+        key = blake2b(attempt.to_bytes(2, "big"), key=key, digest_size=32).digest()
+    if kind == "name" and (other := next_first_names(key).get(value.capitalize())):
+        return other.upper() if value.isupper() else other
     if kind == "email":
         return substitute(value, key, kind, frozenset(range(value.rindex("."), len(value)))) + ".example"
     if kind == "ip":
@@ -108,10 +140,12 @@ def entities(text: str) -> Iterator[tuple[str, int, int]]:
         return
     values = []
     for found in ENTITY.finditer(text):
-        kind = found.lastgroup
+        kind = next(name for name in KINDS if found[name] is not None)
         start, end = found.span(kind)
+        if kind == "date":
+            continue
         if kind != "phone" or 9 <= sum(c.isdigit() for c in found[kind]) <= 15:
-            values.append(("secret" if kind == "assigned" else kind, start, end))
+            values.append(({"assigned": "secret", "person": "name"}.get(kind, kind), start, end))
     words = {word for kind, start, end in values if kind == "name"
              for word in NAME_PART.findall(text[start:end]) if len(word) > 1}
     known = sorted({form for word in words for form in (word, word.upper(), word.capitalize())}, key=lambda w: (-len(w), w))
@@ -125,18 +159,37 @@ def entities(text: str) -> Iterator[tuple[str, int, int]]:
         at = end
 
 
+def plain(value: str, kind: str) -> str:
+    """What all spellings of a value have in common: letters in lower case and digits."""
+    return value if kind == "ip" else "+" * value.startswith("+") + "".join(filter(str.isalnum, value.lower()))
+
+
+def choose_attempts(values: dict[str, tuple[str, str]], key: bytes, most: int = 50) -> dict[str, int]:
+    """For values (plain form to spelling and kind) whose first surrogate is taken, the attempt that gives a free one."""
+    first = {form: plain(surrogate(value, kind, key), kind) for form, (value, kind) in values.items()}
+    used, chosen = Counter(first.values()), {}
+    for form in sorted(first):
+        if first[form] not in first and used[first[form]] == 1:
+            continue
+        for attempt in range(1, most):
+            new = plain(surrogate(*values[form], key, attempt), values[form][1])
+            if new not in first and not used[new]:
+                used[first[form]] -= 1
+                used[new] += 1
+                chosen[form] = attempt
+                break
+    return chosen
+
+
 def replace_entities(text: str, key: bytes) -> tuple[str, list[str]]:
     """The text with surrogates, and the kinds found in order."""
     found = list(entities(text))
-    originals = {part for kind, a, b in found for part in (NAME_PART.findall(text[a:b]) if kind == "name" else [text[a:b]])}
+    values = {plain(part, kind): (part, kind) for kind, a, b in found
+              for part in (NAME_PART.findall(text[a:b]) if kind == "name" else [text[a:b]])}
+    attempts = choose_attempts(values, key)
 
     def replaced(value: str, kind: str) -> str:
-        fresh = value
-        for _ in range(8):
-            fresh = surrogate(fresh, kind, key).removesuffix(".example" if kind == "email" else "\0")
-            if fresh not in originals:
-                break
-        return fresh + ".example" * (kind == "email" and fresh != value)
+        return surrogate(value, kind, key, attempts.get(plain(value, kind), 0))
 
     out, kinds, at = [], [], 0
     for kind, start, end in found:
