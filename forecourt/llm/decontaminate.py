@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import math
 import random
+import re
 from collections.abc import Iterator
 from typing import NamedTuple
 from zlib import crc32
@@ -38,6 +39,10 @@ FOUND = "doc_id long, item_id long, start_word long, n_words long, edits long"
 MIX = np.uint64(0x9E3779B97F4A7C15)
 #: Lower-cases A-Z and turns ASCII punctuation into spaces.
 PLAIN = bytes(c + 32 if 65 <= c <= 90 else 32 if c < 128 and not chr(c).isalnum() else c for c in range(256))
+#: A UTF-8 character of a script that puts no spaces between words: Thai, Lao, Burmese, Khmer, Chinese and Japanese.
+UNSPACED = re.compile(rb"\xe0[\xb8-\xbb][\x80-\xbf]|\xe1[\x80-\x82\x9e\x9f][\x80-\xbf]|[\xe3-\xe9][\x80-\xbf]{2}")
+#: Punctuation of these scripts.
+WIDE_MARKS = re.compile(rb"\xe3\x80[\x80-\x84\x88-\x9f]|\xef\xbc[\x81-\x8f\x9a-\xa0]|\xef\xbd[\x9b-\xa5]")
 
 
 class Match(NamedTuple):
@@ -48,7 +53,11 @@ class Match(NamedTuple):
 
 
 def text_words(text: bytes | None) -> list[bytes]:
-    return (text or b"").translate(PLAIN).split()
+    """Words without case and punctuation; in scripts without spaces every character is one."""
+    plain = (text or b"").translate(PLAIN)
+    if not plain.isascii():
+        plain = UNSPACED.sub(rb" \g<0> ", WIDE_MARKS.sub(b" ", plain))
+    return plain.split()
 
 
 def codes(words: list[bytes]) -> np.ndarray:
@@ -192,7 +201,8 @@ def finders(benchmark: DataFrame, recall: float, block: int = 20_000) -> Iterato
 def find_passages(docs: DataFrame, benchmark: DataFrame, recall: float = 0.99) -> DataFrame:
     """One row per document and benchmark item that it holds: where the closest copy lies, and its edits.
 
-    Positions and edits are in words, without regard to case and punctuation.
+    Positions and edits are in words, without regard to case and punctuation; a character of a
+    script without spaces, such as Chinese, counts as a word.
     A copy may have up to ``EDIT_SHARE`` edits per word of the item.  Documents
     without a match have no row; null and empty texts never match.
     """
