@@ -22,6 +22,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.llm.lineage import stored
+
 ROLES = ("system", "user", "assistant")
 #: (role, opens a turn) by state number.
 STATES = tuple((role, opens) for role in ROLES for opens in (True, False))
@@ -37,6 +39,8 @@ class RoleModel:
     move: np.ndarray
     shown: dict[tuple[str, str], np.ndarray]
     unseen: dict[str, np.ndarray]
+    #: Markers that name a speaker; others, such as "Summary:", are part of what is said.
+    speakers: frozenset[str]
 
 
 def line_features(lines: list[str]) -> Iterator[tuple[tuple[str, str], ...]]:
@@ -51,11 +55,12 @@ def line_features(lines: list[str]) -> Iterator[tuple[tuple[str, str], ...]]:
         empty = not line.strip()
 
 
-def fit_roles(known: DataFrame, markers: int = 2000) -> RoleModel:
+def fit_roles(known: DataFrame, rare: float = 0.001, common: float = 0.01) -> RoleModel:
     """Count a model on ``known`` transcripts: ``turns``, an array of (role, text as it stands there).
 
-    All of them count.  Tasks send sums, and the driver gets at most the
-    ``markers`` most frequent speaker markers; rarer ones count as unseen.
+    All of them count.  Tasks send sums, and the driver gets those of markers that stand on at least
+    a share ``rare`` of some state's lines, so never more than ``6 / rare``; others count as unseen.
+    A marker names a speaker if it opens at least a share ``common`` of a role's turns.
     Null turns and roles outside ``ROLES`` are skipped.
     """
 
@@ -76,20 +81,29 @@ def fit_roles(known: DataFrame, markers: int = 2000) -> RoleModel:
                     last = state
             yield pd.DataFrame([(*k, n) for k, n in seen.items()], columns=["name", "value", "state", "n"])
 
-    sums = (known.select("turns").mapInPandas(count, "name string, value string, state int, n long")
-            .groupBy("name", "value").agg(*[F.sum(F.when(F.col("state") == s, F.col("n")).otherwise(0)).alias(f"s{s}")
-                                            for s in range(len(STATES))], F.sum("n").alias("n")))
-    rows = sums.orderBy(F.desc("n"), "name", "value").limit(markers).collect()
-    table = {(r["name"], r["value"]): np.array([r[f"s{s}"] for s in range(len(STATES))], float) for r in rows}
+    by_state = [F.sum(F.when(F.col("state") == s, F.col("n")).otherwise(0)).alias(f"s{s}") for s in range(len(STATES))]
+    sums = stored(known.select("turns").mapInPandas(count, "name string, value string, state int, n long")
+                  .groupBy("name", "value").agg(*by_state))
+
+    def rows(chosen: DataFrame) -> dict[tuple[str, str], np.ndarray]:
+        return {(r["name"], r["value"]): np.array([r[f"s{s}"] for s in range(len(STATES))], float) for r in chosen.collect()}
+
+    table = rows(sums.where("name <> 'marker'"))
+    lines = sum((v for k, v in table.items() if k[0] == "asks"), np.zeros(len(STATES)))
+    often = " or ".join(f"s{s} >= {max(1.0, rare * n)}" for s, n in enumerate(lines))
+    table |= rows(sums.where("name = 'marker'").where(often))
     move = np.array([table.get(("move", str(s)), np.zeros(len(STATES))) for s in range(-1, len(STATES))]) + 0.1
     move = np.log(move / move.sum(axis=1, keepdims=True))
     shown, unseen = {}, {}
     for name in ("marker", "asks", "after", "length"):
         own = {k: v for k, v in table.items() if k[0] == name}
-        total = sum(own.values(), np.zeros(len(STATES))) + 0.1 * (len(own) + 1)
+        total = lines + 0.1 * (len(own) + 1)
         shown |= {k: np.log((v + 0.1) / total) for k, v in own.items()}
         unseen[name] = np.log(0.1 / total)
-    return RoleModel(move[0], move[1:], shown, unseen)
+    opening = np.array([opens for _, opens in STATES])
+    speakers = frozenset(value for (name, value), v in table.items() if name == "marker" and value
+                         and (v >= np.maximum(1, common * lines))[opening].any() and v[opening].sum() > v[~opening].sum())
+    return RoleModel(move[0], move[1:], shown, unseen, speakers)
 
 
 def likeliest_states(model: RoleModel, lines: list[str]) -> list[int]:
@@ -121,7 +135,7 @@ def parse_turns(model: RoleModel, text: str | None) -> list[dict[str, str]]:
         role, opens = STATES[state]
         if opens or not turns or turns[-1][0] != role:
             marker = MARKER.match(line)
-            spoken = marker and ("marker", marker[1].lower()) in model.shown
+            spoken = marker and marker[1].lower() in model.speakers
             turns.append((role, [line[marker.end():] if spoken else line]))
         else:
             turns[-1][1].append(line)
