@@ -91,24 +91,27 @@ def count_changes(after: DataFrame, changes: DataFrame, date_column: str) -> Dat
 
 
 def compare_extracts(spark: SparkSession, before: Mapping[str, str], after: Mapping[str, str], out_base: str,
-                     parallelism: int = 4) -> DataFrame:
+                     parallelism: int = 2) -> DataFrame:
     """Counts per report and day of what changed between two extracts, given as paths of their reports.
 
-    The changed rows themselves are published under ``out_base``, one Parquet folder a report.
+    The changed rows themselves are published under ``out_base``, one Parquet folder a report, with the
+    counts beside them.
     """
     run_id, folder = start_run(out_base)
 
-    def compare(stem: str) -> DataFrame:
+    def compare(stem: str) -> str:
         date_column = REPORT_DATE_COLUMNS[stem]
         later = read_report_csv(spark, after[stem], stem)
         report_changes(read_report_csv(spark, before[stem], stem), later, date_column,
                        REPORT_KEYS.get(stem, ())).write.parquet(f"{folder}/{stem}")
-        return count_changes(later, spark.read.parquet(f"{folder}/{stem}"), date_column).select(F.lit(stem).alias("report"), "*")
+        counts = count_changes(later, spark.read.parquet(f"{folder}/{stem}"), date_column)
+        counts.select(F.lit(stem).alias("report"), "*").write.parquet(f"{folder}/counts/{stem}")
+        return f"{folder}/counts/{stem}"
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
         counts = list(pool.map(compare, [stem for stem in REPORT_STEMS if stem in before and stem in after]))
     publish(spark, out_base, run_id, {"before": dict(before), "after": dict(after)})
-    return reduce(DataFrame.unionByName, counts)
+    return spark.read.parquet(*counts)
 
 
 def extract_changes(spark: SparkSession, tables: Mapping[str, DataFrame], as_of: dt.date, out_base: str,
