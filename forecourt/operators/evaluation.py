@@ -7,6 +7,8 @@ the prediction.  A 0/0 ratio gives 0.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -125,3 +127,30 @@ def threshold_table(scored: DataFrame, label: str = "is_fraud", probability: str
         (F.col("flagged") - F.col("caught")).alias("false_alarms"),
         share(F.col("caught"), F.col("flagged")).alias("precision"), share(F.col("caught"), F.col("all")).alias("recall"))
     return rated.withColumn("f1", share(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")))
+
+
+def probability_counts(scored: DataFrame, label: str = "is_fraud", probability: str = "probability") -> DataFrame:
+    """Rows and frauds per distinct probability: all that :func:`average_precision` needs of the scored rows."""
+    return (scored.where(F.col(probability).isNotNull() & F.col(label).isNotNull())
+            .groupBy(F.col(probability).alias("probability"))
+            .agg(F.count(F.lit(1)).alias("rows"), F.sum(F.col(label).cast("long")).alias("frauds")))
+
+
+def average_precision(counts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Average precision for each group of ``by``, from the :func:`probability_counts` of its scored rows.
+
+    That is the sum of precision times rise in recall over the distinct
+    probabilities, highest first; 0 without frauds.  The probabilities are put in order over
+    all partitions, and each partition adds up its own from where the ones before it end.
+    """
+    ranges = (counts.repartitionByRange(*by, F.desc("probability"))
+              .withColumn("_part", F.spark_partition_id()).checkpoint())
+    earlier = Window.partitionBy(*by).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    starts = ranges.groupBy(*by, "_part").agg(F.sum("rows").alias("_rows"), F.sum("frauds").alias("_frauds")).select(
+        *by, "_part", *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("_rows", "_frauds")])
+    down = Window.partitionBy(*by, "_part").orderBy(F.desc("probability"))
+    caught, flagged = (F.sum(c).over(down) for c in ("frauds", "rows"))
+    steps = (ranges.withColumn("_caught", caught).withColumn("_flagged", flagged).join(starts, [*by, "_part"])
+             .withColumn("_precision", (F.col("_frauds") + F.col("_caught")) / (F.col("_rows") + F.col("_flagged"))))
+    return steps.groupBy(*by).agg(
+        _ratio(F.sum(F.col("_precision") * F.col("frauds")), F.sum("frauds")).alias("average_precision"))

@@ -188,6 +188,25 @@ def stratified_split(assembled: DataFrame, label: str = LABEL, id_col: str = ID,
     return plain.select(*cols).unionByName(edge.select(*cols))
 
 
+def stratified_folds(rows: DataFrame, folds: int, label: str = LABEL, id_col: str = ID, seed: int = 42,
+                     prefix_hex_digits: int = 4) -> DataFrame:
+    """``rows`` plus ``fold``, 0 to ``folds`` - 1, with each class dealt out evenly to within one row.
+
+    The rows of a class are dealt in the seeded order of their keys.  They are
+    numbered within buckets of keys, from where the bucket before ends, so no
+    task ranks a whole class, and the result doesn't depend on the partitioning.
+    """
+    keyed = (rows.withColumn("_k", split_order_key(id_col, seed))
+             .withColumn("_b", F.substring("_k", 1, prefix_hex_digits)))
+    earlier = Window.partitionBy("_l").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+    starts = (keyed.groupBy(F.col(label).alias("_l"), F.col("_b").alias("_s")).agg(F.count(F.lit(1)).alias("_n"))
+              .select("_l", "_s", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before")))
+    place = F.row_number().over(Window.partitionBy(label, "_b").orderBy("_k", id_col)) - 1
+    numbered = keyed.withColumn("_place", place)
+    return (numbered.join(starts, (F.col(label) == F.col("_l")) & (F.col("_b") == F.col("_s")))
+            .select(*rows.columns, ((F.col("_before") + F.col("_place")) % folds).cast(T.IntegerType()).alias("fold")))
+
+
 def scale_stats(train: DataFrame, size: int, col: str = "features") -> list[tuple[float, float]]:
     """Mean and population deviation of each array position over ``train``.
 

@@ -56,22 +56,26 @@ def _assembler(size: int) -> VectorAssembler:
 
 
 def fit_logistic(train: DataFrame, stats: Sequence[tuple[float, float]],
-                 label: str = LABEL, max_iter: int = 500, tol: float = 1e-10) -> PipelineModel:
-    """Fit the scaled L2 logistic model on ``train``."""
+                 label: str = LABEL, max_iter: int = 500, tol: float = 1e-10,
+                 weight_col: str | None = None) -> PipelineModel:
+    """Fit the scaled L2 logistic model on ``train``; ``weight_col`` holds weights that add up to its row count."""
     n_train = train.count()
     lr = LogisticRegression(featuresCol=_VEC, labelCol=label, family="binomial",
                             regParam=1.0 / max(n_train, 1), elasticNetParam=0.0,
                             standardization=False, fitIntercept=True, maxIter=max_iter, tol=tol,
                             probabilityCol="_probability", rawPredictionCol="_raw",
                             predictionCol="_prediction")
+    if weight_col:
+        lr = lr.setWeightCol(weight_col)
     size = len(stats)
     return Pipeline(stages=[_unpack(size, stats), _assembler(size), lr]).fit(train)
 
 
 def fit_forest(train: DataFrame, label: str = LABEL, trees: int = 100, seed: int = 42,
                max_depth: int = 20, features_per_split: str = "2",
-               size: int = len(FEATURES), max_memory_mb: int = 1024) -> PipelineModel:
-    """Fit the random forest on the unscaled features of ``train``.
+               size: int = len(FEATURES), max_memory_mb: int = 1024,
+               weight_col: str | None = None) -> PipelineModel:
+    """Fit the random forest on the unscaled features of ``train``, with row weights if ``weight_col`` is given.
 
     ``max_memory_mb`` bounds the split statistics gathered per pass; a larger
     budget grows more nodes per pass over the data.
@@ -83,6 +87,8 @@ def fit_forest(train: DataFrame, label: str = LABEL, trees: int = 100, seed: int
                                 maxMemoryInMB=max_memory_mb,
                                 probabilityCol="_probability", rawPredictionCol="_raw",
                                 predictionCol="_prediction")
+    if weight_col:
+        rf = rf.setWeightCol(weight_col)
     return Pipeline(stages=[_unpack(size), _assembler(size), rf]).fit(train)
 
 

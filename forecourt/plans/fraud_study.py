@@ -61,16 +61,20 @@ def _accuracy_of(model: PipelineModel, rows: DataFrame) -> float:
     return float(acc) if acc is not None else 0.0
 
 
-def fit_study(fraud_txn: DataFrame, test_size: float = 0.2, seed: int = 42, trees: int = 100,
-              max_depth: int = 20) -> FraudStudy:
-    """Fit both models and measure them on the held-out rows."""
-    spark = fraud_txn.sparkSession
-    shared_root(spark)
+def split_feature_rows(fraud_txn: DataFrame, test_size: float = 0.2, seed: int = 42) -> tuple[DataFrame, DataFrame]:
+    """The category dictionary, and the feature rows split by class into train and test; both are checkpointed."""
+    shared_root(fraud_txn.sparkSession)
     codes = features.category_codes(fraud_txn).checkpoint()
     assembled = features.assemble_features(features.encode_category(fraud_txn, codes=codes))
     # Spread over all cores by id once: fits, predictions and scoring all read these rows.
-    split_rows = models.training_layout(
+    return codes, models.training_layout(
         features.stratified_split(assembled, test_size=test_size, seed=seed)).checkpoint()
+
+
+def fit_study(fraud_txn: DataFrame, test_size: float = 0.2, seed: int = 42, trees: int = 100,
+              max_depth: int = 20) -> FraudStudy:
+    """Fit both models and measure them on the held-out rows."""
+    codes, split_rows = split_feature_rows(fraud_txn, test_size, seed)
     sizes = {r["split"]: int(r["count"]) for r in split_rows.groupBy("split").count().collect()}
     overall = fraud_txn.agg(F.count(F.lit(1)).alias("n"),
                             F.avg(features.LABEL).alias("rate")).collect()[0]

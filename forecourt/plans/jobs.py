@@ -20,6 +20,7 @@ from forecourt.operators import (
     dashboard,
     evaluation,
     features,
+    forecast,
     models,
     profiling,
     quality,
@@ -31,6 +32,7 @@ from forecourt.operators import (
 from forecourt.plans import dashboard_refresh as dashboard_refresh_plan
 from forecourt.plans import extract
 from forecourt.plans import extract_changes as extract_changes_plan
+from forecourt.plans import fraud_model_search as fraud_model_search_plan
 from forecourt.plans import fraud_study as fraud_study_plan
 from forecourt.plans import sales_history as sales_history_plan
 from forecourt.plans import source_checks as source_checks_plan
@@ -260,6 +262,11 @@ def stock_vs_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return stations.stock_vs_sales(stock, _fuel_sales(spark, data_dir), AS_OF)
 
 
+def fuel_demand_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Litres per station and fuel forecast for the two weeks from :data:`AS_OF`, and for the two before it."""
+    return forecast.fuel_demand_forecast(_fuel_sales(spark, data_dir), AS_OF)
+
+
 def sales_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales with every subtotal by channel, station, product and month."""
     return stations.sales_subtotals(_fuel_sales(spark, data_dir))
@@ -470,6 +477,12 @@ def card_fraud_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     return card_history.score_card_sales(features_of, study.best, gas["code"] if gas else -1)
 
 
+def fraud_model_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate fraud models compared on the training rows; the best is saved and tried on the test rows."""
+    base = shared_path(spark, "fraud_model_search", data_tag(data_dir))
+    return fraud_model_search_plan.search_fraud_model(_fraud(spark, data_dir), base)
+
+
 def _model_base(spark: SparkSession, data_dir: str) -> str:
     return shared_path(spark, "fraud_model", data_tag(data_dir), _fraud_tag(spark, data_dir))
 
