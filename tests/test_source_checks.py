@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from forecourt.operators.source_rows import repeated_rows, unmatched_rows
 from forecourt.plans import jobs, source_checks
 from forecourt.plans.source_checks import check_sources, faulty_rows
 from forecourt.schemas import OPERATIONAL_TABLES
@@ -52,3 +53,15 @@ def test_matches_plain_counts(spark, request, data):
         want.add((table, column, "unmatched", rows, total))
     got = list(map(tuple, jobs.source_checks(spark, data_dir).collect()))
     assert len(got) == len(want) and set(got) == want
+
+
+def test_only_hashes_and_ids_are_shuffled_to_find_faulty_rows(spark):
+    rows = spark.range(1000).selectExpr("id % 990 as id", "repeat('x', 50) as text")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for found, n in ((repeated_rows(rows), 10), (unmatched_rows(rows, "id", spark.range(985)), 5)):
+            assert "SortMergeJoin" not in found._jdf.queryExecution().executedPlan().toString()
+            assert found.count() == n
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
