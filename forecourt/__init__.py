@@ -3,7 +3,7 @@
 The package turns operational fuel-station tables (coupon, card, cash and
 swipe sales, tank stock, competitor prices, companies, card holders and
 coupons) into daily sales reports, dashboard tables and roll-ups, and runs a
-card-fraud study (profiling, features, a stratified split, two Spark ML
+card-fraud study (profiling, features, a stratified split, two
 classifiers, evaluation and scoring).
 
 Every operator is a plain function from DataFrames to a DataFrame, built

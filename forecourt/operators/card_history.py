@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,7 +48,7 @@ def history_features(card_transaction: DataFrame) -> DataFrame:
         F.dayofweek("day").isin(1, 7).cast(T.IntegerType()).alias("weekend_transaction"))
 
 
-def score_card_sales(features: DataFrame, model: PipelineModel, category_code: int) -> DataFrame:
+def score_card_sales(features: DataFrame, model: models.Model, category_code: int) -> DataFrame:
     """``features`` with the model's fraud probability, prediction and status; NULL on a card holder's first sale."""
     known = F.col("avg_transaction_amount").isNotNull()
     values = {**{c: F.col(c) for c in features.columns}, "merchant_category_encoded": F.lit(category_code)}

@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from functools import partial, reduce
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +30,7 @@ def with_class_weights(rows: DataFrame, label: str = features.LABEL) -> DataFram
     return rows.withColumn(WEIGHT, weight.cast("double"))
 
 
-def fit_candidate(train: DataFrame, name: str, weighted: bool, trees: int = 100) -> PipelineModel:
+def fit_candidate(train: DataFrame, name: str, weighted: bool, trees: int = 100) -> models.Model:
     """The named model fitted on ``train``, scaled by these rows if it is the logistic one."""
     rows, weight_col = (with_class_weights(train), WEIGHT) if weighted else (train, None)
     if name == models.FOREST:
@@ -42,7 +41,7 @@ def fit_candidate(train: DataFrame, name: str, weighted: bool, trees: int = 100)
 CANDIDATES = [(name, weighted) for name in (models.FOREST, models.LOGISTIC) for weighted in (False, True)]
 
 
-def cross_validate(train: DataFrame, fit: Callable[[DataFrame, str, bool], PipelineModel],
+def cross_validate(train: DataFrame, fit: Callable[[DataFrame, str, bool], models.Model],
                    folds: int = 3) -> dict[tuple[str, bool], float]:
     """Mean average precision of each candidate over the folds, each scored by a fit on the others.
 

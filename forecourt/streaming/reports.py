@@ -59,7 +59,8 @@ def read_feed(spark: SparkSession, data_dir: str, table: str,
     return reader.option("pathGlobFilter", f"{table}.parquet").load(data_dir)
 
 
-def _changelog_sink(out_dir: str) -> Callable[[DataFrame, int], None]:
+def changelog_sink(out_dir: str) -> Callable[[DataFrame, int], None]:
+    """Writes each micro-batch to an epoch folder of its own, once."""
     def write(batch: DataFrame, epoch_id: int) -> None:
         target = f"{out_dir}/{EPOCH}={epoch_id}"
         # A replayed epoch that was written in full is skipped; a partial
@@ -73,7 +74,7 @@ def _changelog_sink(out_dir: str) -> Callable[[DataFrame, int], None]:
 def run_update_stream(aggregated: DataFrame, out_dir: str, checkpoint_dir: str) -> None:
     """Run an aggregating stream over everything available, then stop."""
     query = (aggregated.writeStream.outputMode("update")
-             .foreachBatch(_changelog_sink(out_dir))
+             .foreachBatch(changelog_sink(out_dir))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .start())

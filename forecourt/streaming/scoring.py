@@ -1,34 +1,32 @@
 """Fraud scoring of arriving transactions with a saved model.
 
-The model bundle (pipeline plus category dictionary) is loaded once.  Each
-arriving fraud-table row is encoded with the saved dictionary (a
-stream-static join with a table of a few rows), assembled into features and
-scored, and the scores are appended to a Parquet table.  The file sink
-commits each micro-batch through its log, so after a restart every row is
-scored exactly once.
+The model bundle (model plus category dictionary) is loaded once.  Each
+arriving fraud-table row is encoded with the saved dictionary (a join
+with a table of a few rows), assembled into features and scored.  Each
+micro-batch is scored as a table of its own and written to its own epoch
+folder, so after a restart every row is scored exactly once.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators import features, models
+from forecourt.streaming.reports import EPOCH, changelog_sink
 
 
-def score_stream(feed: DataFrame, model: PipelineModel, codes: DataFrame) -> DataFrame:
+def score_stream(feed: DataFrame, model: models.Model, codes: DataFrame) -> DataFrame:
     assembled = features.assemble_features(features.encode_category(feed, codes=codes))
     return models.score(model, assembled)
 
 
-def run_scoring(spark: SparkSession, feed: DataFrame, model: PipelineModel, codes: DataFrame,
+def run_scoring(spark: SparkSession, feed: DataFrame, model: models.Model, codes: DataFrame,
                 out_dir: str, checkpoint_dir: str) -> DataFrame:
     """Score everything that has arrived, append it to ``out_dir``, return the table."""
-    query = (score_stream(feed, model, codes).writeStream.outputMode("append")
-             .format("parquet")
-             .option("path", out_dir)
+    write = changelog_sink(out_dir)
+    query = (feed.writeStream.foreachBatch(lambda batch, epoch: write(score_stream(batch, model, codes), epoch))
              .option("checkpointLocation", checkpoint_dir)
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return spark.read.parquet(out_dir)
+    return spark.read.parquet(out_dir).drop(EPOCH)
