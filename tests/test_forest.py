@@ -41,3 +41,12 @@ def test_saved_forest_scores_weighted_rows_alike(spark, scratch):
     models.save_model(model, f"{scratch}/model")
     before, after = (models.score(m, rows).orderBy("txn_id").collect() for m in (model, models.load_model(f"{scratch}/model")))
     assert before == after and len(before) == 500
+
+
+def test_trees_of_a_few_million_rows_need_no_pass_over_all_rows_per_level(spark, monkeypatch):
+    rows, _, _ = made_up_rows(spark, 500)
+    blocks = forest.binned_blocks(rows, forest.cut_points(rows, 7), "is_fraud", None)
+    passes = []
+    monkeypatch.setattr(forest, "split_large", lambda blocks, tops, *rest: [passes.append(1), [top.large.clear() for top in tops]])
+    assert forest.grow_trees(blocks, 4_000_000, 2, 7, 2, 42, 20).count() == 2
+    assert not passes
